@@ -1,0 +1,21 @@
+"""Size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that is hinted for broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting it against ``max_rows``.
+
+    Catalogue tables such as campaigns do not grow with purchase volume, but
+    their size is checked rather than assumed. A larger table is returned
+    unhinted, and the planner (with adaptive execution) picks a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

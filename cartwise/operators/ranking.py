@@ -238,3 +238,108 @@ def _attach(df: DataFrame, thresholds: DataFrame, group_cols: Sequence[str]) ->
     if group_cols:
         return df.join(F.broadcast(thresholds), list(group_cols), "left")
     return df.crossJoin(F.broadcast(thresholds))
+
+
+def with_running_total(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    weight_col: str,
+    group_cols: Sequence[str] = (),
+    total_col: str = "running_total",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the inclusive running sum of ``weight_col`` in ``order_cols`` order, per group.
+
+    Used over pre-aggregated ``(value, count)`` rows so that exact quantiles of
+    a large column cost one sort of its distinct values. Rows are range
+    partitioned and checkpointed as in ``with_ordinal_position``; each range
+    partition is summed as one window partition, then shifted by the total of
+    the partitions before it.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = [*group_cols, *order_cols]
+    parts = num_partitions or shuffle_partitions(spark)
+    sorted_rows = (
+        df.repartitionByRange(parts, *_cols(keys))
+        .sortWithinPartitions(*_cols(keys))
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    located = sorted_rows.select(
+        "*",
+        F.shiftright("_row_id", _ROW_BITS).alias("_part"),
+        F.col("_row_id").bitwiseAND(F.lit(_ROW_MASK)).alias("_seq"),
+    ).drop("_row_id")
+    per_part = located.groupBy("_part").agg(F.sum(weight_col).alias("_w"))
+    offsets = per_part.select(
+        "_part", (F.sum("_w").over(Window.orderBy("_part")) - F.col("_w")).alias("_offset")
+    )
+    inside = Window.partitionBy("_part").orderBy("_seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    summed = (
+        located.withColumn("_within", F.sum(weight_col).over(inside))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn("_global", F.col("_offset") + F.col("_within"))
+    )
+    if group_cols:
+        starts = summed.groupBy(*group_cols).agg(
+            F.min(F.col("_global") - F.col(weight_col)).alias("_start")
+        )
+        summed = summed.join(starts, list(group_cols)).withColumn(
+            total_col, F.col("_global") - F.col("_start")
+        ).drop("_start")
+    else:
+        summed = summed.withColumn(total_col, F.col("_global"))
+    return summed.drop("_part", "_seq", "_offset", "_within", "_global")
+
+
+def exact_percentiles(
+    df: DataFrame,
+    value_col: str,
+    probs: Sequence[float],
+    group_cols: Sequence[str] = (),
+    scale: float = 1.0,
+    prefix: str = "p",
+) -> DataFrame:
+    """Exact linearly interpolated percentiles per group, one row per group.
+
+    The percentile at level p sits at position h = 1 + p (n - 1) among the n
+    sorted non-NULL values: v[floor h] + (h - floor h) (v[ceil h] - v[floor h]).
+    Values are first reduced to distinct values with counts, so a column of
+    many rows but few distinct values (money in cents, day numbers) is sorted
+    cheaply, and a common value is one row. ``scale`` multiplies values before
+    interpolating (100 turns money into whole cents, where interpolation is
+    exact) and divides the result again. Output columns are ``{prefix}0``,
+    ``{prefix}1``, ... in the order of ``probs``.
+    """
+    values = df.where(F.col(value_col).isNotNull()).select(
+        *group_cols, (F.col(value_col).cast("double") * F.lit(scale)).alias("_v")
+    )
+    distinct = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    running = with_running_total(distinct, ["_v"], "_w", group_cols, "_cum")
+    sizes = running.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))
+    if group_cols:
+        joined = running.join(F.broadcast(sizes), list(group_cols))
+    else:
+        joined = running.crossJoin(F.broadcast(sizes))
+    aggs = []
+    for i, p in enumerate(probs):
+        h = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
+        aggs += [
+            F.min(F.when(F.col("_cum") >= F.floor(h), F.col("_v"))).alias(f"_lo{i}"),
+            F.min(F.when(F.col("_cum") >= F.ceil(h), F.col("_v"))).alias(f"_hi{i}"),
+            F.first(h - F.floor(h)).alias(f"_fr{i}"),
+        ]
+    picked = joined.groupBy(*group_cols).agg(*aggs) if group_cols else joined.agg(*aggs)
+    return picked.select(
+        *group_cols,
+        *[
+            (
+                (F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+                / F.lit(scale)
+            ).alias(f"{prefix}{i}")
+            for i in range(len(probs))
+        ],
+    )

@@ -296,3 +296,48 @@ def department_mix_by_segment(
     return _share_of_total(per_dept, "revenue", "revenue_share", ["segment"]).select(
         "segment", "department", "revenue", "revenue_share"
     )
+
+
+def revenue_pareto(metrics: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50)) -> DataFrame:
+    """Share of revenue held by the top p percent of households, for each p.
+
+    Households are placed by descending monetary with an exact distributed
+    sort; the top ceil(p n / 100) positions are summed for every p in one
+    aggregation.
+    """
+    from cartwise.operators.ranking import with_ordinal_position
+
+    placed = with_ordinal_position(
+        metrics.select("household_key", "monetary", (-F.col("monetary")).alias("_neg")),
+        ["_neg", "household_key"],
+        position_col="_pos",
+    )
+    sizes = placed.agg(F.count(F.lit(1)).alias("_n"), F.sum("monetary").alias("_total"))
+    cut = {p: F.floor((F.lit(p) * F.col("_n") + F.lit(99)) / F.lit(100)) for p in percents}
+    sums = placed.crossJoin(F.broadcast(sizes)).agg(
+        F.first("_n").alias("_n"),
+        F.first("_total").alias("_total"),
+        *[F.sum(F.when(F.col("_pos") <= cut[p], F.col("monetary"))).alias(f"_top{p}") for p in percents],
+    )
+    if not sums.columns:
+        raise ValueError("no percents given")
+    rows = sums.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(p).cast("int").alias("top_percent"),
+                        F.floor((F.lit(p) * F.coalesce(F.col("_n"), F.lit(0)) + 99) / 100)
+                        .cast("long")
+                        .alias("top_households"),
+                        F.coalesce(F.col(f"_top{p}"), F.lit(0)).cast(MONEY).alias("top_revenue"),
+                        F.col("_total").alias("_total"),
+                    )
+                    for p in percents
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+    return rows.select(
+        "top_percent", "top_households", "top_revenue", ratio("top_revenue", "_total").alias("revenue_share")
+    )

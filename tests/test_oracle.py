@@ -2,38 +2,57 @@
 
 import pytest
 
-from cartwise.plans import rfm, segments
+from cartwise.plans import campaigns, coupons, demographics, profiling, rfm, segments
 from tests.oracle import assert_same, duck
 
+def _cases(module, names):
+    return {name: (getattr(module, name), getattr(module, f"{name.upper()}_SQL")) for name in names}
+
+
 CASES = {
-    "household_rfm_metrics": (rfm.household_rfm_metrics, rfm.HOUSEHOLD_RFM_METRICS_SQL),
-    "household_rfm_scores": (rfm.household_rfm_scores, rfm.HOUSEHOLD_RFM_SCORES_SQL),
-    "segment_sizes": (segments.segment_sizes, segments.SEGMENT_SIZES_SQL),
-    "unsegmented_count": (segments.unsegmented_count, segments.UNSEGMENTED_COUNT_SQL),
-    "segment_score_profile": (segments.segment_score_profile, segments.SEGMENT_SCORE_PROFILE_SQL),
-    "revenue_by_segment": (segments.revenue_by_segment, segments.REVENUE_BY_SEGMENT_SQL),
-    "basket_behaviour": (segments.basket_behaviour, segments.BASKET_BEHAVIOUR_SQL),
-    "churn_share": (segments.churn_share, segments.CHURN_SHARE_SQL),
-    "score_stats": (segments.score_stats, segments.SCORE_STATS_SQL),
-    "score_bucket_sizes": (segments.score_bucket_sizes, segments.SCORE_BUCKET_SIZES_SQL),
-    "score_distribution": (segments.score_distribution, segments.SCORE_DISTRIBUTION_SQL),
-    "quintile_edges": (segments.quintile_edges, segments.QUINTILE_EDGES_SQL),
-    "rfm_score_grid": (segments.rfm_score_grid, segments.RFM_SCORE_GRID_SQL),
-    "coupon_value_share": (segments.coupon_value_share, segments.COUPON_VALUE_SHARE_SQL),
-    "discount_spend_by_segment": (
-        segments.discount_spend_by_segment,
-        segments.DISCOUNT_SPEND_BY_SEGMENT_SQL,
+    **_cases(rfm, ["household_rfm_metrics", "household_rfm_scores"]),
+    **_cases(
+        segments,
+        [
+            "segment_sizes", "unsegmented_count", "segment_score_profile", "revenue_by_segment",
+            "basket_behaviour", "churn_share", "score_stats", "score_bucket_sizes",
+            "score_distribution", "quintile_edges", "rfm_score_grid", "coupon_value_share",
+            "discount_spend_by_segment", "headline_kpis", "monthly_revenue",
+            "weekly_visits_by_segment", "segment_top_products", "department_mix_by_segment",
+        ],
+    ),
+    **_cases(
+        profiling,
+        [
+            "table_shapes", "null_counts", "sales_value_summary", "discount_profile",
+            "rfm_summary", "basket_totals", "basket_value_histogram", "data_quality_profile",
+            "referential_integrity_report", "late_line_report", "household_visit_gaps",
+            "shopping_baseline", "revenue_pareto",
+        ],
+    ),
+    **_cases(
+        campaigns,
+        [
+            "in_window_summary", "campaign_responders", "campaign_response_flags",
+            "response_overall", "campaign_response_by_segment", "targeting_gap",
+            "campaign_type_reach", "response_by_campaign", "response_by_segment_and_type",
+            "targeted_vs_untargeted_response", "unreached_at_risk_households",
+            "campaign_window_overlaps",
+        ],
     ),
-    "headline_kpis": (segments.headline_kpis, segments.HEADLINE_KPIS_SQL),
-    "monthly_revenue": (segments.monthly_revenue, segments.MONTHLY_REVENUE_SQL),
-    "weekly_visits_by_segment": (
-        segments.weekly_visits_by_segment,
-        segments.WEEKLY_VISITS_BY_SEGMENT_SQL,
+    **_cases(
+        coupons,
+        [
+            "household_redemptions", "redemption_overall", "redemption_concentration",
+            "coupon_redemption_by_segment", "redemptions_by_campaign",
+        ],
     ),
-    "segment_top_products": (segments.segment_top_products, segments.SEGMENT_TOP_PRODUCTS_SQL),
-    "department_mix_by_segment": (
-        segments.department_mix_by_segment,
-        segments.DEPARTMENT_MIX_BY_SEGMENT_SQL,
+    **_cases(
+        demographics,
+        [
+            "rfm_segment_export", "segment_mix_by_demographics", "segment_demographics",
+            "income_band_kpis", "household_profile",
+        ],
     ),
 }
 
