@@ -37,23 +37,17 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def with_ordinal_position(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    group_cols: Sequence[str] = (),
-    position_col: str = "position",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add a unique 1-based position of each row in ``order_cols`` order, per group.
-
-    Rows are ordered ascending by ``order_cols``; callers make the key unique
-    (for example by ending it with the household key) to get a rank without
-    ties. The sorted rows are checkpointed, so the result is the same every
-    time it is read and survives the loss of executors.
+def _sorted_checkpoint(df: DataFrame, keys: Sequence[str], num_partitions: int | None):
+    """Range-partition and sort ``df`` on ``keys``, checkpoint it with sequence numbers.
+
+    Returns the checkpointed rows with ``_part`` (range partition index) and
+    ``_seq`` (0-based position inside the partition), and a table of
+    partition offsets (``_part``, ``_offset``): rows in earlier partitions.
+    The offset table has one row per range partition, so its size is bounded
+    by the partition count.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = [*group_cols, *order_cols]
     parts = num_partitions or shuffle_partitions(spark)
     sorted_rows = (
         df.repartitionByRange(parts, *_cols(keys))
@@ -66,24 +60,59 @@ def with_ordinal_position(
         F.shiftright("_row_id", _ROW_BITS).alias("_part"),
         F.col("_row_id").bitwiseAND(F.lit(_ROW_MASK)).alias("_seq"),
     ).drop("_row_id")
-    # One row per range partition: the number of partitions bounds its size.
     per_part = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = per_part.select(
         "_part",
         (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"),
     )
-    positioned = located.join(F.broadcast(offsets), "_part").withColumn(
+    return located, offsets
+
+
+def _group_extents(located: DataFrame, offsets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """First global position (1-based) and size of every group.
+
+    Groups are contiguous in the sort, so both come from per-(partition,
+    group) counts; no row is joined back.
+    """
+    per = located.groupBy("_part", *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
+    )
+    per = per.join(F.broadcast(offsets), "_part")
+    start = F.col("_offset") + F.col("_first") + F.lit(1)
+    if group_cols:
+        return per.groupBy(*group_cols).agg(F.min(start).alias("_start"), F.sum("_n").alias("_n"))
+    return per.agg(
+        F.coalesce(F.min(start), F.lit(1)).alias("_start"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"),
+    )
+
+
+def with_ordinal_position(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    group_cols: Sequence[str] = (),
+    position_col: str = "position",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add a unique 1-based position of each row in ``order_cols`` order, per group.
+
+    Rows are ordered ascending by ``order_cols``; callers make the key unique
+    (for example by ending it with the household key) to get a rank without
+    ties. The sorted rows are checkpointed, so the result is the same every
+    time it is read and survives the loss of executors.
+    """
+    located, offsets = _sorted_checkpoint(df, [*group_cols, *order_cols], num_partitions)
+    placed = located.join(F.broadcast(offsets), "_part").withColumn(
         "_global", F.col("_offset") + F.col("_seq") + F.lit(1)
     )
     if group_cols:
-        starts = positioned.groupBy(*group_cols).agg(F.min("_global").alias("_start"))
-        positioned = positioned.join(starts, list(group_cols)).withColumn(
+        starts = _group_extents(located, offsets, group_cols).select(*group_cols, "_start")
+        placed = placed.join(starts, list(group_cols)).withColumn(
             position_col, F.col("_global") - F.col("_start") + F.lit(1)
-        )
-        positioned = positioned.drop("_start")
+        ).drop("_start")
     else:
-        positioned = positioned.withColumn(position_col, F.col("_global"))
-    return positioned.drop("_part", "_seq", "_offset", "_global")
+        placed = placed.withColumn(position_col, F.col("_global"))
+    return placed.drop("_part", "_seq", "_offset", "_global")
 
 
 def bucket_of_rank(rank, n, q: int = 5) -> Column:
@@ -102,6 +131,100 @@ def first_rank_of_bucket(n: Column, s: int, q: int = 5) -> Column:
     return (F.floor((F.lit(s - 1) * (n - 1)) / F.lit(q)) + F.lit(2)).cast("long")
 
 
+# A common exact type that holds day counts, basket counts and money alike,
+# so several metrics can share one sort.
+_SORT_VALUE = "decimal(38,6)"
+
+
+def multi_quantile_thresholds(
+    df: DataFrame,
+    specs: Sequence[tuple[str, str, str]],
+    key_col: str,
+    group_cols: Sequence[str] = (),
+    q: int = 5,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Quantile thresholds of several columns from a single distributed sort.
+
+    ``specs`` lists ``(prefix, value_col, ties)``. Each column's non-NULL
+    values are stacked with a metric tag, sorted once on (group, tag, value,
+    key), and the sort keys at the bucket steps are picked out. See
+    ``quantile_thresholds`` for the meaning of the columns produced; every
+    spec adds ``{prefix}2 .. {prefix}q``. One row per group.
+    """
+    for _, _, ties in specs:
+        if ties not in ("first", "min"):
+            raise ValueError("ties must be 'first' or 'min'")
+    stacked = df.select(
+        *group_cols,
+        F.col(key_col).alias("_k"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_metric"), F.col(col).cast(_SORT_VALUE).alias("_v")
+                    )
+                    for i, (_, col, _) in enumerate(specs)
+                ]
+            )
+        ).alias("_x"),
+    ).select(*group_cols, "_x._metric", "_x._v", "_k").where(F.col("_v").isNotNull())
+    tags = [*group_cols, "_metric"]
+    located, offsets = _sorted_checkpoint(stacked, [*tags, "_v", "_k"], num_partitions)
+    extents = _group_extents(located, offsets, tags)
+    steps = F.create_map(
+        *[x for i, (_, _, ties) in enumerate(specs) for x in (F.lit(i), F.lit(0 if ties == "first" else 1))]
+    )
+    targets = extents.select(
+        *tags,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(s).alias("_s"),
+                        (
+                            F.col("_start")
+                            + first_rank_of_bucket(F.col("_n"), s, q)
+                            - steps[F.col("_metric")]
+                            - F.lit(1)
+                        ).alias("_global"),
+                        (first_rank_of_bucket(F.col("_n"), s, q) - steps[F.col("_metric")]).alias(
+                            "_rank"
+                        ),
+                    )
+                    for s in range(2, q + 1)
+                ]
+            )
+        ).alias("_t"),
+        "_n",
+    ).select(*tags, "_t._s", "_t._global", "_t._rank", "_n").where(
+        (F.col("_rank") >= 1) & (F.col("_rank") <= F.col("_n"))
+    )
+    placed = located.join(F.broadcast(offsets), "_part").select(
+        *tags, "_v", "_k", (F.col("_offset") + F.col("_seq") + F.lit(1)).alias("_global")
+    )
+    hits = placed.join(F.broadcast(targets.drop("_rank", "_n")), [*tags, "_global"])
+    pivoted = []
+    for i, (prefix, col, ties) in enumerate(specs):
+        original = df.schema[col].dataType
+        marker = (
+            F.struct(F.col("_v").cast(original).alias("v"), F.col("_k").alias("k"))
+            if ties == "first"
+            else F.col("_v").cast(original)
+        )
+        for s in range(2, q + 1):
+            pivoted.append(
+                F.max(F.when((F.col("_metric") == i) & (F.col("_s") == s), marker)).alias(
+                    f"{prefix}{s}"
+                )
+            )
+    if group_cols:
+        thresholds = hits.groupBy(*group_cols).agg(*pivoted)
+        every_group = df.select(*group_cols).distinct()
+        return every_group.join(thresholds, list(group_cols), "left")
+    return hits.agg(*pivoted)
+
+
 def quantile_thresholds(
     df: DataFrame,
     value_col: str,
@@ -124,45 +247,12 @@ def quantile_thresholds(
     ``first_rank(s) - 1``, and a row is in bucket >= s exactly when its value
     is strictly greater.
 
-    Missing thresholds (n = 1) are NULL and never reached. The result has at
-    most ``groups`` rows, small enough to broadcast.
+    Missing thresholds (n = 1) are NULL and never reached. The result has one
+    row per group, small enough to broadcast when groups are few.
     """
-    if ties not in ("first", "min"):
-        raise ValueError("ties must be 'first' or 'min'")
-    base = df.select(*group_cols, value_col, key_col).where(F.col(value_col).isNotNull())
-    positioned = with_ordinal_position(
-        base, [value_col, key_col], group_cols, "_pos", num_partitions
-    )
-    sizes = positioned.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    step = 0 if ties == "first" else 1
-    targets = sizes.select(
-        *group_cols,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(s).alias("_s"),
-                        (first_rank_of_bucket(F.col("_n"), s, q) - F.lit(step)).alias("_pos"),
-                    )
-                    for s in range(2, q + 1)
-                ]
-            )
-        ).alias("_t"),
-    ).select(*group_cols, "_t._s", "_t._pos")
-    hits = positioned.join(F.broadcast(targets), [*group_cols, "_pos"])
-    marker = (
-        F.struct(F.col(value_col).alias("v"), F.col(key_col).alias("k"))
-        if ties == "first"
-        else F.col(value_col)
+    return multi_quantile_thresholds(
+        df, [(prefix, value_col, ties)], key_col, group_cols, q, num_partitions
     )
-    pivoted = [
-        F.max(F.when(F.col("_s") == s, marker)).alias(f"{prefix}{s}") for s in range(2, q + 1)
-    ]
-    thresholds = hits.groupBy(*group_cols).agg(*pivoted) if group_cols else hits.agg(*pivoted)
-    if group_cols:
-        # Groups whose size leaves every threshold out still need a row.
-        thresholds = sizes.select(*group_cols).join(thresholds, list(group_cols), "left")
-    return thresholds
 
 
 def bucket_by_thresholds(

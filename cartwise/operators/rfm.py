@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.segments import DEFAULT_SEGMENT_RULES, OTHERS, Rule, segment_of
-from cartwise.operators.ranking import bucket_by_thresholds, quantile_thresholds
+from cartwise.operators.ranking import bucket_by_thresholds, multi_quantile_thresholds
 from cartwise.session import ensure_checkpoint_dir
 
 MONEY = "decimal(18,2)"
@@ -37,23 +37,27 @@ def money_sum(c):
 def household_rfm_metrics(lines: DataFrame, reference_day: int | None = None) -> DataFrame:
     """One row per non-NULL household: recency_days, frequency, monetary.
 
-    One aggregation over the lines computes all three metrics; the group of
-    lines without a household rides along only so that the default reference
-    day needs no second scan of the lines. The distinct basket count is planned
+    One aggregation over the lines computes all three metrics; the default
+    reference day is a one-row maximum over the day column alone, joined as a
+    broadcast. The distinct basket count is planned
     as a two-level aggregate keyed first by (household, basket), so a household
     holding a large share of all lines does not end up in one task.
     """
-    per_household = lines.groupBy("household_key").agg(
-        F.max("day").alias("last_day"),
-        F.count_distinct("basket_id").alias("frequency"),
-        money_sum(positive_sales()).alias("monetary"),
+    per_household = (
+        lines.where(F.col("household_key").isNotNull())
+        .groupBy("household_key")
+        .agg(
+            F.max("day").alias("last_day"),
+            F.count_distinct("basket_id").alias("frequency"),
+            money_sum(positive_sales()).alias("monetary"),
+        )
     )
     if reference_day is None:
-        ref = per_household.agg((F.max("last_day") + F.lit(1)).alias("_reference_day"))
+        ref = lines.agg((F.max("day") + F.lit(1)).alias("_reference_day"))
         with_ref = per_household.crossJoin(F.broadcast(ref))
     else:
         with_ref = per_household.withColumn("_reference_day", F.lit(int(reference_day)))
-    return with_ref.where(F.col("household_key").isNotNull()).select(
+    return with_ref.select(
         "household_key",
         (F.col("_reference_day") - F.col("last_day")).cast("int").alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
@@ -150,14 +154,16 @@ def rfm_scores(
     if checkpoint:
         ensure_checkpoint_dir(metrics.sparkSession)
         metrics = metrics.checkpoint(eager=True)
-    r_th = quantile_thresholds(metrics, "recency_days", "household_key", group_cols, q, "first", "_r")
-    f_th = quantile_thresholds(metrics, "frequency", "household_key", group_cols, q, "first", "_f")
-    m_th = quantile_thresholds(metrics, "monetary", "household_key", group_cols, q, "min", "_m")
+    thresholds = multi_quantile_thresholds(
+        metrics,
+        [("_r", "recency_days", "first"), ("_f", "frequency", "first"), ("_m", "monetary", "min")],
+        "household_key",
+        group_cols,
+        q,
+    )
     if group_cols:
-        thresholds = r_th.join(f_th, group_cols, "full").join(m_th, group_cols, "full")
         scored = metrics.join(F.broadcast(thresholds), group_cols, "left")
     else:
-        thresholds = r_th.crossJoin(f_th).crossJoin(m_th)
         scored = metrics.crossJoin(F.broadcast(thresholds))
     r = (F.lit(q + 1) - bucket_by_thresholds("recency_days", "household_key", q, "first", "_r")).cast("int")
     f = bucket_by_thresholds("frequency", "household_key", q, "first", "_f")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartwise.plans import campaigns, coupons, demographics, profiling, rfm, segments
+from cartwise.plans import campaigns, coupons, demographics, history, profiling, rfm, segments
 from tests.oracle import assert_same, duck
 
 def _cases(module, names):
@@ -54,6 +54,7 @@ CASES = {
             "income_band_kpis", "household_profile",
         ],
     ),
+    **_cases(history, ["monthly_segment_sizes", "segment_migration", "segment_history_merge"]),
 }
 
 
