@@ -4,9 +4,9 @@ A window with ``orderBy`` and no ``partitionBy`` makes Spark move every row
 into one task. Instead the rows are range-partitioned on the sort key (Spark
 samples the key to pick balanced bounds), sorted inside each partition and
 written to the checkpoint folder together with their in-partition sequence
-number. From then on the partitioning is fixed, so a small table of rows per
-partition gives each partition its offset and every row its exact global
-position. Ties in the sort key never land in one task because callers sort on
+number. From then on the partitioning is fixed, so the row count of each
+range partition (one number per partition) gives each partition its offset
+and every row its exact global position. Ties in the sort key never land in one task because callers sort on
 the value *and* the household key.
 
 Quantile buckets follow linearly interpolated quantile edges over ranks 1..n:
@@ -60,14 +60,25 @@ def _sorted_checkpoint(df: DataFrame, keys: Sequence[str], num_partitions: int |
         F.shiftright("_row_id", _ROW_BITS).alias("_part"),
         F.col("_row_id").bitwiseAND(F.lit(_ROW_MASK)).alias("_seq"),
     ).drop("_row_id")
-    per_part = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = per_part.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"),
-    )
+    offsets = _partition_offsets(located, F.count(F.lit(1)))
     return located, offsets
 
 
+def _partition_offsets(located: DataFrame, weight: Column) -> DataFrame:
+    """(``_part``, ``_offset``): total weight of all earlier range partitions.
+
+    There is one row per range partition, so the per-partition totals are a
+    bounded handful of numbers; they are summed up on the driver and the
+    offsets come back as a small table to broadcast.
+    """
+    totals = located.groupBy("_part").agg(weight.alias("_w")).orderBy("_part").collect()
+    rows, running = [], 0
+    for row in totals:
+        rows.append((int(row["_part"]), int(running)))
+        running += int(row["_w"] or 0)
+    return located.sparkSession.createDataFrame(rows, "_part long, _offset long")
+
+
 def _group_extents(located: DataFrame, offsets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """First global position (1-based) and size of every group.
 
@@ -361,10 +372,7 @@ def with_running_total(
         F.shiftright("_row_id", _ROW_BITS).alias("_part"),
         F.col("_row_id").bitwiseAND(F.lit(_ROW_MASK)).alias("_seq"),
     ).drop("_row_id")
-    per_part = located.groupBy("_part").agg(F.sum(weight_col).alias("_w"))
-    offsets = per_part.select(
-        "_part", (F.sum("_w").over(Window.orderBy("_part")) - F.col("_w")).alias("_offset")
-    )
+    offsets = _partition_offsets(located, F.sum(weight_col))
     inside = Window.partitionBy("_part").orderBy("_seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

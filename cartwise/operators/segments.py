@@ -24,8 +24,12 @@ CHURN_SEGMENTS = ("At Risk", "Lost")
 
 def _share_of_total(df: DataFrame, value: str, share: str, over: Sequence[str] = ()) -> DataFrame:
     """Add value / total of value (per ``over`` groups) on already aggregated rows."""
-    w = Window.partitionBy(*over) if over else Window.partitionBy(F.lit(1))
-    return df.withColumn(share, ratio(F.col(value), F.sum(value).over(w)))
+    if over:
+        return df.withColumn(share, ratio(F.col(value), F.sum(value).over(Window.partitionBy(*over))))
+    total = df.agg(F.sum(value).alias("_total"))
+    return df.crossJoin(F.broadcast(total)).withColumn(
+        share, ratio(F.col(value), F.col("_total"))
+    ).drop("_total")
 
 
 def segment_sizes(scores: DataFrame) -> DataFrame:

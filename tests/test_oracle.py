@@ -2,7 +2,17 @@
 
 import pytest
 
-from cartwise.plans import campaigns, coupons, demographics, history, profiling, rfm, segments
+from cartwise.plans import (
+    campaigns,
+    coupons,
+    demographics,
+    history,
+    ingest,
+    profiling,
+    rfm,
+    segments,
+    streaming,
+)
 from tests.oracle import assert_same, duck
 
 def _cases(module, names):
@@ -55,6 +65,14 @@ CASES = {
         ],
     ),
     **_cases(history, ["monthly_segment_sizes", "segment_migration", "segment_history_merge"]),
+    **_cases(ingest, ["ingest_basket_lines", "demographics_upsert"]),
+    **_cases(
+        streaming,
+        [
+            "streaming_household_metrics", "streaming_daily_revenue",
+            "streaming_campaign_response", "streaming_segment_sizes",
+        ],
+    ),
 }
 
 
