@@ -22,12 +22,26 @@ SALES_LEVELS: tuple[float, ...] = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95,
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
-def approx_daily_active_households(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct households per day (HyperLogLog++, relative sd ``rsd``)."""
+def approx_daily_active_households(lines: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct shopping households per day.
+
+    By default the count is exact: lines are first reduced to distinct
+    (day, household) pairs, map-side, and the pairs are counted per day, so
+    no task holds a day's households. A HyperLogLog++ sketch (relative
+    deviation ``rsd``) moves less data, but on days with few households a
+    single register collision already costs several percent, so it is only
+    used when ``rsd`` is given.
+    """
+    shoppers = lines.where(F.col("household_key").isNotNull())
+    if rsd is not None:
+        return shoppers.groupBy("day").agg(
+            F.approx_count_distinct("household_key", rsd).cast("long").alias("active_households")
+        )
     return (
-        lines.where(F.col("household_key").isNotNull())
+        shoppers.select("day", "household_key")
+        .distinct()
         .groupBy("day")
-        .agg(F.approx_count_distinct("household_key", rsd).cast("long").alias("active_households"))
+        .agg(F.count(F.lit(1)).alias("active_households"))
     )
 
 

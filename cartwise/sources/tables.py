@@ -31,7 +31,11 @@ def csv_source(
     spark: SparkSession, path: str, schema: T.StructType | None = None
 ) -> DataFrame:
     """Read CSV files with a header row, with a declared schema or inferred types."""
-    reader = spark.read.option("header", "true")
+    reader = (
+        spark.read.option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
@@ -41,5 +45,12 @@ def csv_sink(df: DataFrame, path: str) -> None:
     """Write a CSV data set with a header, replacing earlier output.
 
     Executors write their parts in parallel; the folder is the data set.
+    Text is written as stored: leading and trailing spaces are kept.
     """
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
