@@ -283,3 +283,36 @@ def campaign_window_overlaps(campaigns: DataFrame) -> DataFrame:
             + 1
         ).cast("int").alias("overlap_days"),
     )
+
+
+def in_window_transactions(windows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every (assignment row, purchase line) match inside the campaign window.
+
+    ``windows`` is the output of ``campaign_windows``. This is the line-level
+    interval join; reports that only need counts or flags use the reduced
+    (household, day) forms above instead.
+    """
+    w = windows.where(F.col("start_day").isNotNull()).alias("w")
+    l = lines.where(F.col("household_key").isNotNull()).alias("l")
+    return w.join(
+        l,
+        (F.col("w.household_key") == F.col("l.household_key"))
+        & F.col("l.day").between(F.col("w.start_day"), F.col("w.end_day")),
+    ).select(
+        F.col("w.household_key").alias("household_key"),
+        F.col("w.campaign").alias("campaign"),
+        F.col("w.start_day").alias("start_day"),
+        F.col("w.end_day").alias("end_day"),
+        F.col("l.basket_id").alias("basket_id"),
+        F.col("l.day").alias("day"),
+    )
+
+
+def response_by_segment(flags: DataFrame, scores: DataFrame) -> DataFrame:
+    """Share of a segment's household-campaign pairs that responded, 3 decimals."""
+    return campaign_response_by_segment(flags, scores).select("segment", "response_rate")
+
+
+def targeted_by_segment(flags: DataFrame, scores: DataFrame) -> DataFrame:
+    """Distinct households of each segment that some campaign targeted."""
+    return campaign_response_by_segment(flags, scores).select("segment", "targeted_households")

@@ -97,3 +97,13 @@ def redemptions_by_campaign(
         ),
         ratio("_both", "targeted_households").alias("redeeming_targeted_share"),
     )
+
+
+def redemption_rate_by_segment(flags: DataFrame) -> DataFrame:
+    """Share of each segment's households that redeemed, 3 decimals."""
+    return coupon_redemption_by_segment(flags).select("segment", "redemption_rate")
+
+
+def avg_redemptions_by_segment(flags: DataFrame) -> DataFrame:
+    """Mean redemptions per household of each segment, zeros included, 2 decimals."""
+    return coupon_redemption_by_segment(flags).select("segment", "avg_redemptions")

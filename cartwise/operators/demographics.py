@@ -54,6 +54,17 @@ def segment_export(scores: DataFrame, demographics: DataFrame) -> DataFrame:
     return scores.join(profile, "household_key", "left").select(*EXPORT_COLUMNS)
 
 
+def demographic_overlay(scores: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Every scored household with its current profile columns; NULL where it has none."""
+    profile = latest_records(demographics).drop("loaded_at")
+    return scores.join(profile, "household_key", "left")
+
+
+def known_demographics(overlay: DataFrame) -> DataFrame:
+    """Overlay rows whose income band is present."""
+    return overlay.where(F.col("income_desc").isNotNull())
+
+
 def _band_table(spark, dimension: str, bands: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(
         [(dimension, b, i + 1) for i, b in enumerate(bands)],
@@ -69,36 +80,40 @@ def segment_mix_by_demographics(export: DataFrame) -> DataFrame:
     value there; shares divide by the band's known rows (NULL for an empty
     band). Labels match exactly as stored.
     """
-    spark = export.sparkSession
-    known = export.where(F.col("income_desc").isNotNull())
-    frames = []
-    for dimension, col, bands in (
-        ("income", "income_desc", INCOME_BANDS),
-        ("household_size", "household_size_desc", HOUSEHOLD_SIZES),
-    ):
-        counts = (
-            known.where(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("band"), "segment")
-            .agg(F.count(F.lit(1)).alias("households"))
-        )
-        segments = counts.select("segment").distinct()
-        grid = F.broadcast(_band_table(spark, dimension, bands)).crossJoin(segments)
-        band_totals = counts.groupBy("band").agg(F.sum("households").alias("_band_total"))
-        frames.append(
-            grid.join(counts, ["band", "segment"], "left")
-            .join(band_totals, "band", "left")
-            .select(
-                "dimension",
-                "band",
-                "band_order",
-                "segment",
-                F.coalesce(F.col("households"), F.lit(0)).cast("long").alias("households"),
-                ratio(F.coalesce(F.col("households"), F.lit(0)), F.col("_band_total")).alias(
-                    "share"
-                ),
-            )
+    known = known_demographics(export)
+    return segment_mix(known, "income", "income_desc", INCOME_BANDS).unionByName(
+        segment_mix(known, "household_size", "household_size_desc", HOUSEHOLD_SIZES)
+    )
+
+
+def segment_mix(known: DataFrame, dimension: str, col: str, bands: Sequence[str]) -> DataFrame:
+    """Row-normalised segment mix over the listed, ordered bands of one column.
+
+    The grid pairs the listed bands (a fixed, short list) with the segments
+    seen; a band with no known rows keeps its rows with a NULL share.
+    """
+    spark = known.sparkSession
+    counts = (
+        known.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).alias("band"), "segment")
+        .agg(F.count(F.lit(1)).alias("households"))
+    )
+    segments = counts.select("segment").distinct()
+    grid = F.broadcast(_band_table(spark, dimension, bands)).crossJoin(segments)
+    band_totals = counts.groupBy("band").agg(F.sum("households").alias("_band_total"))
+    households = F.coalesce(F.col("households"), F.lit(0))
+    return (
+        grid.join(counts, ["band", "segment"], "left")
+        .join(band_totals, "band", "left")
+        .select(
+            "dimension",
+            "band",
+            "band_order",
+            "segment",
+            households.cast("long").alias("households"),
+            ratio(households, F.col("_band_total")).alias("share"),
         )
-    return frames[0].unionByName(frames[1])
+    )
 
 
 def segment_demographics(

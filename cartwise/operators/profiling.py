@@ -277,3 +277,51 @@ def household_visit_gaps(lines: DataFrame) -> DataFrame:
 def median_of(df: DataFrame, value_col: str) -> DataFrame:
     """Exact median (mean of the two middle values for an even count)."""
     return exact_percentiles(df, value_col, (0.5,)).select(F.col("p0").alias("median"))
+
+
+def transaction_profile(lines: DataFrame) -> DataFrame:
+    """Population, day range and lowest sale of the purchase lines, one row."""
+    households = (
+        lines.where(F.col("household_key").isNotNull()).select("household_key").distinct()
+        .agg(F.count(F.lit(1)).alias("households"))
+    )
+    ranges = lines.agg(
+        F.min("day").cast("int").alias("min_day"),
+        F.max("day").cast("int").alias("max_day"),
+        F.min("sales_value").cast(MONEY).alias("min_sales"),
+    )
+    return households.crossJoin(ranges)
+
+
+def zero_value_lines(lines: DataFrame) -> DataFrame:
+    """Lines with sales value 0 and the distinct baskets holding one."""
+    zero = lines.where(F.col("sales_value") == 0)
+    per_basket = zero.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_basket.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("zero_lines"),
+        F.count(F.lit(1)).alias("baskets_with_zero_line"),
+    )
+
+
+def zero_baskets(lines: DataFrame) -> DataFrame:
+    """Baskets whose total sales value is 0, all baskets, and the share."""
+    totals = basket_totals(lines)
+    return totals.agg(
+        F.count_if(F.col("basket_value") == 0).cast("long").alias("zero_baskets"),
+        F.count(F.lit(1)).alias("baskets"),
+    ).withColumn("zero_share", ratio("zero_baskets", "baskets"))
+
+
+def demographic_coverage(lines: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Households with a profile against households that shop: a ratio of counts."""
+    demo = (
+        demographics.where(F.col("household_key").isNotNull()).select("household_key").distinct()
+        .agg(F.count(F.lit(1)).alias("demo_households"))
+    )
+    shoppers = (
+        lines.where(F.col("household_key").isNotNull()).select("household_key").distinct()
+        .agg(F.count(F.lit(1)).alias("households"))
+    )
+    return demo.crossJoin(shoppers).withColumn(
+        "coverage", ratio("demo_households", "households")
+    )

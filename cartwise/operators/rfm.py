@@ -191,3 +191,18 @@ def household_rfm_scores(lines: DataFrame, reference_day: int | None = None, q:
 def rfm_scores_at_cutoffs(lines: DataFrame, cutoffs: Sequence[int], q: int = 5) -> DataFrame:
     """Scores and segments of each snapshot, one per cutoff day, in one pass."""
     return rfm_scores(household_rfm_metrics_at_cutoffs(lines, cutoffs), ["cutoff_day"], q=q)
+
+
+def recency(lines: DataFrame, reference_day: int | None = None) -> DataFrame:
+    """(household_key, recency_days) of every household that shops."""
+    return household_rfm_metrics(lines, reference_day).select("household_key", "recency_days")
+
+
+def frequency(lines: DataFrame) -> DataFrame:
+    """(household_key, frequency): distinct baskets of every household that shops."""
+    return household_rfm_metrics(lines).select("household_key", "frequency")
+
+
+def monetary(lines: DataFrame) -> DataFrame:
+    """(household_key, monetary): positive spend of every household that shops."""
+    return household_rfm_metrics(lines).select("household_key", "monetary")

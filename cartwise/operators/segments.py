@@ -345,3 +345,13 @@ def revenue_pareto(metrics: DataFrame, percents: Sequence[int] = (1, 5, 10, 20,
     return rows.select(
         "top_percent", "top_households", "top_revenue", ratio("top_revenue", "_total").alias("revenue_share")
     )
+
+
+def assign_segments(scores: DataFrame, rules=None, default: str = OTHERS) -> DataFrame:
+    """Label each scored household with the first segment rule that holds."""
+    from cartwise.functions.segments import DEFAULT_SEGMENT_RULES, segment_of
+
+    label = segment_of(
+        F.col("r_score"), F.col("f_score"), F.col("m_score"), rules or DEFAULT_SEGMENT_RULES, default
+    )
+    return scores.withColumn("segment", label)

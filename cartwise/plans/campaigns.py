@@ -201,3 +201,35 @@ SELECT a.campaign AS campaign_a, b.campaign AS campaign_b,
            AS overlap_days
 FROM campaigns a JOIN campaigns b ON a.campaign < b.campaign
 WHERE least(a.end_day, b.end_day) >= greatest(a.start_day, b.start_day)"""
+
+
+def in_window_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every assignment row matched with each purchase line inside its campaign window."""
+    a, c, l = _inputs(spark, base_dir)
+    return ops.in_window_transactions(ops.campaign_windows(a, c), l)
+
+
+def response_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Response rate of each segment's household-campaign pairs."""
+    return ops.response_by_segment(response_flags(spark, base_dir), scores(spark, base_dir))
+
+
+def targeted_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct households of each segment that some campaign targeted."""
+    return ops.targeted_by_segment(response_flags(spark, base_dir), scores(spark, base_dir))
+
+
+IN_WINDOW_TRANSACTIONS_SQL = """
+SELECT a.household_key, a.campaign, c.start_day, c.end_day, l.basket_id, l.day
+FROM assignments a
+JOIN campaigns c ON a.campaign = c.campaign
+JOIN basket_lines l ON l.household_key = a.household_key
+     AND l.day BETWEEN c.start_day AND c.end_day"""
+
+RESPONSE_BY_SEGMENT_SQL = (
+    f"SELECT segment, response_rate FROM ({CAMPAIGN_RESPONSE_BY_SEGMENT_SQL})"
+)
+
+TARGETED_BY_SEGMENT_SQL = (
+    f"SELECT segment, targeted_households FROM ({CAMPAIGN_RESPONSE_BY_SEGMENT_SQL})"
+)

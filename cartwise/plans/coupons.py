@@ -82,3 +82,22 @@ SELECT c.campaign,
        {ratio_sql("(SELECT count(*) FROM t WHERE t.campaign = c.campaign AND t.household_key IN (SELECT household_key FROM r WHERE r.campaign = c.campaign))", "(SELECT count(*) FROM t WHERE t.campaign = c.campaign)")}
            AS redeeming_targeted_share
 FROM campaigns c"""
+
+
+def redemption_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each segment's households that redeemed a coupon."""
+    return ops.redemption_rate_by_segment(_flags(spark, base_dir))
+
+
+def avg_redemptions_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean redemptions per household of each segment."""
+    return ops.avg_redemptions_by_segment(_flags(spark, base_dir))
+
+
+REDEMPTION_RATE_BY_SEGMENT_SQL = (
+    f"SELECT segment, redemption_rate FROM ({COUPON_REDEMPTION_BY_SEGMENT_SQL})"
+)
+
+AVG_REDEMPTIONS_BY_SEGMENT_SQL = (
+    f"SELECT segment, avg_redemptions FROM ({COUPON_REDEMPTION_BY_SEGMENT_SQL})"
+)

@@ -168,3 +168,47 @@ SELECT e.household_key, e.segment, e.rfm_score, e.monetary, e.income_desc,
        {ratio_sql("e.monetary", "e.frequency")} AS spend_per_trip
 FROM export e LEFT JOIN fa USING (household_key) LEFT JOIN rd USING (household_key)
 LEFT JOIN cp USING (household_key)"""
+
+
+def demographic_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every scored household with its current profile; NULL where it has none."""
+    return ops.demographic_overlay(
+        household_rfm_scores(lines(spark, base_dir)), table(spark, base_dir, "demographics")
+    )
+
+
+def known_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored households with a profile whose income band is present."""
+    return ops.known_demographics(demographic_overlay(spark, base_dir))
+
+
+def segment_mix_by_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment mix within each of the 12 ordered income bands."""
+    known = ops.known_demographics(_export(spark, base_dir))
+    return ops.segment_mix(known, "income", "income_desc", INCOME_BANDS)
+
+
+def segment_mix_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment mix within each of the 5 ordered household sizes, over rows with an income band."""
+    known = ops.known_demographics(_export(spark, base_dir))
+    return ops.segment_mix(known, "household_size", "household_size_desc", HOUSEHOLD_SIZES)
+
+
+_PROFILE = ", ".join(
+    f"d.{c}"
+    for c in ("age_desc", "marital_status_code", "income_desc", "homeowner_desc", "hh_comp_desc",
+              "household_size_desc", "kid_category_desc")
+)
+
+DEMOGRAPHIC_OVERLAY_SQL = f"""
+WITH scores AS ({HOUSEHOLD_RFM_SCORES_SQL}), latest AS ({_LATEST})
+SELECT s.*, {_PROFILE}
+FROM scores s LEFT JOIN latest d USING (household_key)"""
+
+KNOWN_DEMOGRAPHICS_SQL = f"SELECT * FROM ({DEMOGRAPHIC_OVERLAY_SQL}) WHERE income_desc IS NOT NULL"
+
+SEGMENT_MIX_BY_INCOME_SQL = f"""{_E}, known AS (SELECT * FROM export WHERE income_desc IS NOT NULL)
+{_mix_sql("income", "income_desc", INCOME_BANDS)}"""
+
+SEGMENT_MIX_BY_SIZE_SQL = f"""{_E}, known AS (SELECT * FROM export WHERE income_desc IS NOT NULL)
+{_mix_sql("household_size", "household_size_desc", HOUSEHOLD_SIZES)}"""

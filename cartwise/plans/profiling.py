@@ -241,3 +241,45 @@ SELECT CAST(p.top_percent AS INTEGER) AS top_percent,
        {ratio_sql("coalesce((SELECT sum(monetary) FROM r WHERE pos <= (p.top_percent * n.n + 99) // 100), 0)", "n.total")}
            AS revenue_share
 FROM p, n"""
+
+
+def transaction_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Households, day range and lowest sale of the purchase lines."""
+    return ops.transaction_profile(lines(spark, base_dir))
+
+
+def zero_value_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines with sales value 0 and the baskets that hold one."""
+    return ops.zero_value_lines(lines(spark, base_dir))
+
+
+def zero_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Baskets whose total is 0, all baskets, and their share."""
+    return ops.zero_baskets(lines(spark, base_dir))
+
+
+def demographic_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiled households against shopping households, as a ratio of counts."""
+    return ops.demographic_coverage(lines(spark, base_dir), table(spark, base_dir, "demographics"))
+
+
+TRANSACTION_PROFILE_SQL = """
+SELECT count(DISTINCT household_key) AS households, min(day) AS min_day, max(day) AS max_day,
+       min(sales_value) AS min_sales
+FROM basket_lines"""
+
+ZERO_VALUE_LINES_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS zero_lines, count(DISTINCT basket_id) AS baskets_with_zero_line
+FROM basket_lines WHERE sales_value = 0"""
+
+ZERO_BASKETS_SQL = f"""
+WITH t AS ({BASKET_TOTALS_SQL})
+SELECT CAST(count(*) FILTER (WHERE basket_value = 0) AS BIGINT) AS zero_baskets, count(*) AS baskets,
+       {ratio_sql("count(*) FILTER (WHERE basket_value = 0)", "count(*)")} AS zero_share
+FROM t"""
+
+DEMOGRAPHIC_COVERAGE_SQL = f"""
+WITH d AS (SELECT count(DISTINCT household_key) AS demo_households FROM demographics),
+h AS (SELECT count(DISTINCT household_key) AS households FROM basket_lines)
+SELECT demo_households, households, {ratio_sql("demo_households", "households")} AS coverage
+FROM d, h"""

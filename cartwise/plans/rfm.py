@@ -62,3 +62,23 @@ SELECT household_key, recency_days, frequency, monetary, r_score, f_score, m_sco
        {SEGMENT_CASE_SQL} AS segment
 FROM scored
 """
+
+
+def recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days since each household's last purchase, from the default reference day."""
+    return ops.recency(read_table(spark, base_dir, "basket_lines"))
+
+
+def frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct baskets of each household."""
+    return ops.frequency(read_table(spark, base_dir, "basket_lines"))
+
+
+def monetary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positive spend of each household."""
+    return ops.monetary(read_table(spark, base_dir, "basket_lines"))
+
+
+RECENCY_SQL = f"SELECT household_key, recency_days FROM ({HOUSEHOLD_RFM_METRICS_SQL})"
+FREQUENCY_SQL = f"SELECT household_key, frequency FROM ({HOUSEHOLD_RFM_METRICS_SQL})"
+MONETARY_SQL = f"SELECT household_key, monetary FROM ({HOUSEHOLD_RFM_METRICS_SQL})"

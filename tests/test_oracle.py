@@ -66,6 +66,11 @@ CASES = {
     ),
     **_cases(history, ["monthly_segment_sizes", "segment_migration", "segment_history_merge"]),
     **_cases(ingest, ["ingest_basket_lines", "demographics_upsert"]),
+    **_cases(profiling, ['transaction_profile', 'zero_value_lines', 'zero_baskets', 'demographic_coverage']),
+    **_cases(rfm, ['recency', 'frequency', 'monetary']),
+    **_cases(campaigns, ['in_window_transactions', 'response_by_segment', 'targeted_by_segment']),
+    **_cases(coupons, ['redemption_rate_by_segment', 'avg_redemptions_by_segment']),
+    **_cases(demographics, ['demographic_overlay', 'known_demographics', 'segment_mix_by_income', 'segment_mix_by_size']),
     **_cases(
         streaming,
         [
