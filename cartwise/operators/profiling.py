@@ -83,14 +83,12 @@ def describe_numeric(
             )
         ).alias("x")
     ).select("x.column_name", "x.value").where(F.col("value").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    # Every statistic comes from (value, count) rows: one pass over the input.
+    distinct = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_w"))
+    moments = _moments(distinct, scale)
+    quartiles = exact_percentiles(
+        distinct, "value", (0.25, 0.5, 0.75), ["column_name"], scale, weight_col="_w"
     )
-    quartiles = exact_percentiles(long, "value", (0.25, 0.5, 0.75), ["column_name"], scale)
     joined = moments.join(quartiles, "column_name").select(
         "column_name",
         "n",
@@ -111,6 +109,35 @@ def describe_numeric(
     )
 
 
+def _moments(distinct: DataFrame, scale: float) -> DataFrame:
+    """n, mean, sample std, min and max per column from (value, count) rows.
+
+    Sums of value x count are taken over ``value * scale`` as exact integers
+    (DECIMAL), so the mean and the sum of squares do not depend on how rows
+    fall into partitions; the deviation is formed in double at the end.
+    """
+    units = F.round(F.col("value") * F.lit(scale)).cast("decimal(20,0)")
+    sums = distinct.groupBy("column_name").agg(
+        F.sum("_w").alias("n"),
+        F.sum(units * F.col("_w")).alias("_s1"),
+        F.sum(units * units * F.col("_w")).alias("_s2"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    n = F.col("n").cast("double")
+    s1 = F.col("_s1").cast("double")
+    s2 = F.col("_s2").cast("double")
+    variance = F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0))
+    return sums.select(
+        "column_name",
+        "n",
+        (s1 / n / F.lit(scale)).alias("mean"),
+        F.when(F.col("n") >= 2, F.sqrt(variance) / F.lit(scale)).alias("std"),
+        "min",
+        "max",
+    )
+
+
 def basket_totals(lines: DataFrame) -> DataFrame:
     """Sum of non-NULL sales values of every basket (0 when all are NULL)."""
     return lines.groupBy("basket_id").agg(money_sum("sales_value").alias("basket_value"))
@@ -204,22 +231,28 @@ def referential_integrity_report(
     products: DataFrame,
 ) -> DataFrame:
     """Rows whose keys point nowhere or break the one-record rules; nine checks."""
-    shoppers = lines.where(F.col("household_key").isNotNull()).select("household_key").distinct()
+    # One pass over the lines: counts per (household, product) pair serve all
+    # three line checks, and that reduced table is shared by them.
+    pairs = lines.groupBy("household_key", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    shoppers = pairs.where(F.col("household_key").isNotNull()).select("household_key").distinct()
     known_products = products.select("product_id").distinct()
     known_campaigns = campaigns.select("campaign").distinct()
     line_products = (
-        lines.where(F.col("product_id").isNotNull())
+        pairs.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .join(known_products, "product_id", "left_anti")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"))
         .select(F.lit("lines_unknown_product").alias("check_name"), "rows")
     )
+    null_household = pairs.agg(
+        F.coalesce(F.sum(F.when(F.col("household_key").isNull(), F.col("n"))), F.lit(0))
+        .cast("long")
+        .alias("rows")
+    ).select(F.lit("lines_null_household").alias("check_name"), "rows")
     records = demographics.distinct().groupBy("household_key").agg(F.count(F.lit(1)).alias("n"))
     checks = [
-        lines.agg(F.count_if(F.col("household_key").isNull()).cast("long").alias("rows")).select(
-            F.lit("lines_null_household").alias("check_name"), "rows"
-        ),
+        null_household,
         line_products,
         _count(assignments.join(known_campaigns, "campaign", "left_anti"),
                "assignments_unknown_campaign"),

@@ -48,7 +48,7 @@ def _sorted_checkpoint(df: DataFrame, keys: Sequence[str], num_partitions: int |
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or shuffle_partitions(spark)
+    parts = num_partitions or sort_partitions(df)
     sorted_rows = (
         df.repartitionByRange(parts, *_cols(keys))
         .sortWithinPartitions(*_cols(keys))
@@ -64,6 +64,21 @@ def _sorted_checkpoint(df: DataFrame, keys: Sequence[str], num_partitions: int |
     return located, offsets
 
 
+# Rows per range partition aimed at when sizing a sort from its input.
+ROWS_PER_SORT_PARTITION = 4_000_000
+
+
+def sort_partitions(df: DataFrame) -> int:
+    """Range partitions for sorting ``df``: the shuffle default, or more for big inputs.
+
+    Counting first keeps every sorted partition near ``ROWS_PER_SORT_PARTITION``
+    rows however large the input grows, so no sort task outgrows its memory.
+    """
+    default = shuffle_partitions(df.sparkSession)
+    rows = df.count()
+    return max(1, default, -(-rows // ROWS_PER_SORT_PARTITION))
+
+
 def _partition_offsets(located: DataFrame, weight: Column) -> DataFrame:
     """(``_part``, ``_offset``): total weight of all earlier range partitions.
 
@@ -231,7 +246,7 @@ def multi_quantile_thresholds(
             )
     if group_cols:
         thresholds = hits.groupBy(*group_cols).agg(*pivoted)
-        every_group = df.select(*group_cols).distinct()
+        every_group = extents.select(*group_cols).distinct()
         return every_group.join(thresholds, list(group_cols), "left")
     return hits.agg(*pivoted)
 
@@ -360,7 +375,7 @@ def with_running_total(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     keys = [*group_cols, *order_cols]
-    parts = num_partitions or shuffle_partitions(spark)
+    parts = num_partitions or sort_partitions(df)
     sorted_rows = (
         df.repartitionByRange(parts, *_cols(keys))
         .sortWithinPartitions(*_cols(keys))
@@ -400,6 +415,7 @@ def exact_percentiles(
     group_cols: Sequence[str] = (),
     scale: float = 1.0,
     prefix: str = "p",
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated percentiles per group, one row per group.
 
@@ -409,13 +425,21 @@ def exact_percentiles(
     many rows but few distinct values (money in cents, day numbers) is sorted
     cheaply, and a common value is one row. ``scale`` multiplies values before
     interpolating (100 turns money into whole cents, where interpolation is
-    exact) and divides the result again. Output columns are ``{prefix}0``,
-    ``{prefix}1``, ... in the order of ``probs``.
+    exact) and divides the result again. With ``weight_col`` the input is
+    already distinct values with their counts. Output columns are
+    ``{prefix}0``, ``{prefix}1``, ... in the order of ``probs``.
     """
-    values = df.where(F.col(value_col).isNotNull()).select(
-        *group_cols, (F.col(value_col).cast("double") * F.lit(scale)).alias("_v")
-    )
-    distinct = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    if weight_col is None:
+        values = df.where(F.col(value_col).isNotNull()).select(
+            *group_cols, (F.col(value_col).cast("double") * F.lit(scale)).alias("_v")
+        )
+        distinct = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    else:
+        distinct = df.where(F.col(value_col).isNotNull()).select(
+            *group_cols,
+            (F.col(value_col).cast("double") * F.lit(scale)).alias("_v"),
+            F.col(weight_col).alias("_w"),
+        )
     running = with_running_total(distinct, ["_v"], "_w", group_cols, "_cum")
     sizes = running.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))
     if group_cols:
