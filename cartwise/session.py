@@ -17,7 +17,8 @@ def build_session(
 
     Adaptive execution stays on so Spark can coalesce small shuffle partitions,
     split skewed join partitions and switch to broadcast joins from runtime
-    sizes. Timestamps are handled in UTC.
+    sizes. Timestamps are handled in UTC. Checkpoint files of sorts that are
+    no longer referenced are cleaned up by Spark.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +27,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -12,6 +12,7 @@ from cartwise.operators.rfm import household_rfm_scores
 from cartwise.sources.schemas import ASSIGNMENTS, CAMPAIGNS, DEMOGRAPHICS, REDEMPTIONS
 from tests.test_scoring_cases import SEVEN, make_lines
 
+# Made-up campaigns, assignments, redemptions and profiles for the seven households.
 # Campaign 1 runs over days 50-60, campaign 2 over 91-100; campaign 3 is not in the catalogue.
 CATALOGUE = [(1, "Mailer", 50, 60), (2, "Display", 91, 100)]
 ASSIGNED = [(1, 1, "Mailer"), (1, 2, "Display"), (2, 1, "Mailer"), (4, 1, "Mailer"),

@@ -23,6 +23,7 @@ def _line(hh, basket, day, value, landed):
 
 
 def test_split_quarantines_and_keeps_first_copy(spark):
+    # made-up landed lines: copies, a missing household, a missing value, bad days
     rows = [
         _line(1, 10, 2, "1.00", T0),
         _line(1, 10, 2, "1.00", T0),  # exact repeat

@@ -15,8 +15,8 @@ from cartwise.operators.ranking import bucket_of_rank, with_ordinal_position
 from cartwise.operators.rfm import household_rfm_metrics, rfm_scores
 from cartwise.sources.schemas import BASKET_LINES
 
-# Seven households over days up to 100: n mod 5 = 2, ties in every metric,
-# zero-value baskets and a negative line.
+# Made-up purchase lines of seven households over days up to 100: n mod 5 = 2,
+# ties in every metric, zero-value baskets and a negative line.
 SEVEN = [
     (1, 101, 100, "50.00"), (1, 101, 100, "10.00"), (1, 102, 95, "30.00"), (1, 103, 90, "30.00"),
     (1, 104, 80, "20.00"), (2, 201, 100, "20.00"), (2, 202, 60, "0.00"), (3, 301, 98, "5.00"),
