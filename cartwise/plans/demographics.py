@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwise.functions.bands import DEMOGRAPHIC_ATTRIBUTES, HOUSEHOLD_SIZES, INCOME_BANDS
 from cartwise.operators import campaigns as camp
@@ -11,9 +11,8 @@ from cartwise.operators import demographics as ops
 from cartwise.operators.rfm import household_rfm_scores
 from cartwise.plans.common import lines, ratio_sql, table
 from cartwise.plans.rfm import HOUSEHOLD_RFM_SCORES_SQL
+from cartwise.session import ensure_checkpoint_dir
 from cartwise.sources import csv_sink, csv_source
-from cartwise.sources.schemas import SCHEMAS
-from pyspark.sql import types as T
 
 
 def _export(spark, base_dir):
@@ -22,11 +21,26 @@ def _export(spark, base_dir):
     )
 
 
-def rfm_segment_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw purchase lines and demographics in, the 15-column household file out."""
+def segment_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 export columns for every scored household, before writing."""
     return _export(spark, base_dir)
 
 
+def rfm_segment_export(
+    spark: SparkSession, base_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Raw purchase lines and demographics in, the 15-column household file out.
+
+    Writes the CSV data set (to ``output_path``, or a fresh folder in the
+    shared checkpoint folder), checks it, and returns the rows as written.
+    """
+    from cartwise.sources.versioned import scratch_table_path
+
+    return write_segment_export(
+        spark, base_dir, output_path or scratch_table_path(spark, "rfm_segments")
+    )
+
+
 EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("household_key", T.LongType()),
@@ -50,12 +64,8 @@ def write_segment_export(spark: SparkSession, base_dir: str, output_path: str) -
     are read back with the declared export schema; their count must equal the
     scored households and their width must be 15. Returns the written rows.
     """
-    export = _export(spark, base_dir)
-    ensure = export.sparkSession
-    from cartwise.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(ensure)
-    export = export.checkpoint(eager=True)
+    ensure_checkpoint_dir(spark)
+    export = _export(spark, base_dir).checkpoint(eager=True)
     csv_sink(export, output_path)
     written = csv_source(spark, output_path, EXPORT_SCHEMA)
     expected = export.count()

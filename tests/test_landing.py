@@ -95,7 +95,7 @@ def test_export_survives_csv_round_trip(spark, sf001, scratch):
     out = f"{scratch}/export"
     written = demographics.write_segment_export(spark, sf001, out)
     assert len(written.columns) == 15
-    assert spark_rows(written) == spark_rows(demographics.rfm_segment_export(spark, sf001))
+    assert spark_rows(written) == spark_rows(demographics.segment_export_rows(spark, sf001))
     rows = written.count()
     again = demographics.write_segment_export(spark, sf001, out)
     assert again.count() == rows
