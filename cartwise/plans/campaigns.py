@@ -15,7 +15,7 @@ def _inputs(spark, base_dir):
     )
 
 
-def response_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+def _response_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.campaign_response_flags(*_inputs(spark, base_dir))
 
 
@@ -31,17 +31,17 @@ def campaign_responders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def campaign_response_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """One 0/1 response flag per household-campaign assignment."""
-    return response_flags(spark, base_dir)
+    return _response_flags(spark, base_dir)
 
 
 def response_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overall response counts and rate over all assignments."""
-    return ops.response_overall(response_flags(spark, base_dir))
+    return ops.response_overall(_response_flags(spark, base_dir))
 
 
 def campaign_response_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Response rate and targeting volume per segment beside the overall rate."""
-    return ops.campaign_response_by_segment(response_flags(spark, base_dir), scores(spark, base_dir))
+    return ops.campaign_response_by_segment(_response_flags(spark, base_dir), scores(spark, base_dir))
 
 
 def targeting_gap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,13 +58,13 @@ def campaign_type_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def response_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
     """Response rate and size of every campaign."""
-    return ops.response_by_campaign(response_flags(spark, base_dir), table(spark, base_dir, "campaigns"))
+    return ops.response_by_campaign(_response_flags(spark, base_dir), table(spark, base_dir, "campaigns"))
 
 
 def response_by_segment_and_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Response rate of each segment to each campaign type."""
     return ops.response_by_segment_and_type(
-        response_flags(spark, base_dir), table(spark, base_dir, "campaigns"), scores(spark, base_dir)
+        _response_flags(spark, base_dir), table(spark, base_dir, "campaigns"), scores(spark, base_dir)
     )
 
 
@@ -211,12 +211,12 @@ def in_window_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def response_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Response rate of each segment's household-campaign pairs."""
-    return ops.response_by_segment(response_flags(spark, base_dir), scores(spark, base_dir))
+    return ops.response_by_segment(_response_flags(spark, base_dir), scores(spark, base_dir))
 
 
 def targeted_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct households of each segment that some campaign targeted."""
-    return ops.targeted_by_segment(response_flags(spark, base_dir), scores(spark, base_dir))
+    return ops.targeted_by_segment(_response_flags(spark, base_dir), scores(spark, base_dir))
 
 
 IN_WINDOW_TRANSACTIONS_SQL = """
