@@ -146,21 +146,24 @@ def rfm_scores(
     * M: rank = 1 + households with smaller monetary, so ties share a score.
 
     Scores are computed per ``group_cols`` (for example one snapshot per
-    cutoff). The metrics are checkpointed first so that the three threshold
-    searches and the final projection read them once each without recomputing
-    the aggregation over the lines.
+    cutoff). The metrics are checkpointed first so that the threshold search
+    and the final projection read them without recomputing the aggregation
+    over the lines; the thresholds themselves are a few values per group.
     """
     group_cols = list(group_cols)
     if checkpoint:
         ensure_checkpoint_dir(metrics.sparkSession)
         metrics = metrics.checkpoint(eager=True)
-    thresholds = multi_quantile_thresholds(
+    found = multi_quantile_thresholds(
         metrics,
         [("_r", "recency_days", "first"), ("_f", "frequency", "first"), ("_m", "monetary", "min")],
         "household_key",
         group_cols,
         q,
     )
+    # One row per group (snapshot) of 3 * (q - 1) sort keys: a bounded handful
+    # of values, fetched once so every later use of the scores is a projection.
+    thresholds = metrics.sparkSession.createDataFrame(found.collect(), found.schema)
     if group_cols:
         scored = metrics.join(F.broadcast(thresholds), group_cols, "left")
     else:
