@@ -107,3 +107,32 @@ def redemption_rate_by_segment(flags: DataFrame) -> DataFrame:
 def avg_redemptions_by_segment(flags: DataFrame) -> DataFrame:
     """Mean redemptions per household of each segment, zeros included, 2 decimals."""
     return coupon_redemption_by_segment(flags).select("segment", "avg_redemptions")
+
+
+def redemption_lag_by_type(redemptions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Days from a campaign's start to each coupon redemption, summarised per campaign type.
+
+    Redemptions with a coupon and a catalogue campaign count, repeats
+    included; the median is exact and interpolated.
+    """
+    from cartwise.operators.dims import broadcast_if_small
+    from cartwise.operators.ranking import exact_percentiles
+
+    lags = (
+        redemptions.where(F.col("coupon_upc").isNotNull() & F.col("campaign").isNotNull())
+        .join(broadcast_if_small(campaigns.select("campaign", "description", "start_day")), "campaign")
+        .select("description", (F.col("day") - F.col("start_day")).cast("double").alias("lag_days"))
+    )
+    summary = lags.groupBy("description").agg(
+        F.count(F.lit(1)).alias("redemptions"),
+        F.avg("lag_days").alias("mean_lag_days"),
+        F.min("lag_days").cast("int").alias("min_lag_days"),
+        F.max("lag_days").cast("int").alias("max_lag_days"),
+    )
+    median = exact_percentiles(lags, "lag_days", (0.5,), ["description"]).select(
+        "description", F.col("p0").alias("median_lag_days")
+    )
+    return summary.join(median, "description").select(
+        "description", "redemptions", "mean_lag_days", "median_lag_days", "min_lag_days",
+        "max_lag_days",
+    )

@@ -64,19 +64,24 @@ def _sorted_checkpoint(df: DataFrame, keys: Sequence[str], num_partitions: int |
     return located, offsets
 
 
-# Rows per range partition aimed at when sizing a sort from its input.
+# Most rows a range partition of a sort should hold, and the fewest worth a task.
 ROWS_PER_SORT_PARTITION = 4_000_000
+MIN_ROWS_PER_SORT_PARTITION = 100_000
 
 
 def sort_partitions(df: DataFrame) -> int:
-    """Range partitions for sorting ``df``: the shuffle default, or more for big inputs.
+    """Range partitions for sorting ``df``, sized from its row count.
 
-    Counting first keeps every sorted partition near ``ROWS_PER_SORT_PARTITION``
-    rows however large the input grows, so no sort task outgrows its memory.
+    Large inputs get enough partitions to keep each near
+    ``ROWS_PER_SORT_PARTITION`` rows, however large the input grows, so no
+    sort task outgrows its memory; small inputs use no more of the session's
+    shuffle partitions than they can fill.
     """
     default = shuffle_partitions(df.sparkSession)
     rows = df.count()
-    return max(1, default, -(-rows // ROWS_PER_SORT_PARTITION))
+    needed = -(-rows // ROWS_PER_SORT_PARTITION)
+    useful = min(default, -(-rows // MIN_ROWS_PER_SORT_PARTITION))
+    return max(1, needed, useful)
 
 
 def _partition_offsets(located: DataFrame, weight: Column) -> DataFrame:

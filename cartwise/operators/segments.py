@@ -355,3 +355,24 @@ def assign_segments(scores: DataFrame, rules=None, default: str = OTHERS) -> Dat
         F.col("r_score"), F.col("f_score"), F.col("m_score"), rules or DEFAULT_SEGMENT_RULES, default
     )
     return scores.withColumn("segment", label)
+
+
+def store_segment_mix(lines: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per store and segment: shopping households, positive revenue and its share of the store.
+
+    Lines are reduced per (store, household) first, so a busy store or the
+    shared house card is a handful of rows before the segments are joined.
+    """
+    per_pair = (
+        lines.where(F.col("household_key").isNotNull() & F.col("store_id").isNotNull())
+        .groupBy("store_id", "household_key")
+        .agg(F.sum(positive_sales()).alias("revenue"))
+    )
+    per_segment = (
+        per_pair.join(_segments_of(scores), "household_key")
+        .groupBy("store_id", "segment")
+        .agg(F.count(F.lit(1)).alias("households"), money_sum("revenue").alias("revenue"))
+    )
+    return _share_of_total(per_segment, "revenue", "revenue_share", ["store_id"]).select(
+        "store_id", "segment", "households", "revenue", "revenue_share"
+    )

@@ -101,3 +101,22 @@ REDEMPTION_RATE_BY_SEGMENT_SQL = (
 AVG_REDEMPTIONS_BY_SEGMENT_SQL = (
     f"SELECT segment, avg_redemptions FROM ({COUPON_REDEMPTION_BY_SEGMENT_SQL})"
 )
+
+
+def redemption_lag_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from campaign start to coupon redemption, per campaign type."""
+    return ops.redemption_lag_by_type(
+        table(spark, base_dir, "redemptions"), table(spark, base_dir, "campaigns")
+    )
+
+
+REDEMPTION_LAG_BY_TYPE_SQL = """
+WITH l AS (
+    SELECT c.description, CAST(r.day - c.start_day AS DOUBLE) AS lag_days
+    FROM redemptions r JOIN campaigns c USING (campaign)
+    WHERE r.coupon_upc IS NOT NULL
+)
+SELECT description, count(*) AS redemptions, avg(lag_days) AS mean_lag_days,
+       quantile_cont(lag_days, 0.5) AS median_lag_days,
+       CAST(min(lag_days) AS INTEGER) AS min_lag_days, CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM l GROUP BY description"""

@@ -244,3 +244,26 @@ SELECT segment, department, revenue,
        {ratio_sql("revenue", "sum(revenue) OVER (PARTITION BY segment)")} AS revenue_share
 FROM per_dept"""
 
+
+
+def store_segment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Households and revenue of each segment in each store, with the store's revenue share."""
+    return ops.store_segment_mix(lines(spark, base_dir), scores(spark, base_dir))
+
+
+STORE_SEGMENT_MIX_SQL = f"""{_S},
+per_pair AS (
+    SELECT store_id, household_key,
+           sum(CASE WHEN sales_value > 0 THEN sales_value END) AS revenue
+    FROM basket_lines WHERE household_key IS NOT NULL AND store_id IS NOT NULL
+    GROUP BY store_id, household_key
+),
+per_segment AS (
+    SELECT p.store_id, s.segment, count(*) AS households,
+           CAST(coalesce(sum(p.revenue), 0) AS DECIMAL(18,2)) AS revenue
+    FROM per_pair p JOIN scores s USING (household_key)
+    GROUP BY p.store_id, s.segment
+)
+SELECT store_id, segment, households, revenue,
+       {ratio_sql("revenue", "sum(revenue) OVER (PARTITION BY store_id)")} AS revenue_share
+FROM per_segment"""

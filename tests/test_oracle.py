@@ -66,6 +66,8 @@ CASES = {
     ),
     **_cases(history, ["monthly_segment_sizes", "segment_migration", "segment_history_merge"]),
     **_cases(ingest, ["ingest_basket_lines", "demographics_upsert"]),
+    **_cases(segments, ["store_segment_mix"]),
+    **_cases(coupons, ["redemption_lag_by_type"]),
     **_cases(profiling, ['transaction_profile', 'zero_value_lines', 'zero_baskets', 'demographic_coverage']),
     **_cases(rfm, ['recency', 'frequency', 'monetary']),
     **_cases(campaigns, ['in_window_transactions', 'response_by_segment', 'targeted_by_segment']),
