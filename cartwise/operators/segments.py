@@ -145,10 +145,6 @@ def _segments_of(scores: DataFrame) -> DataFrame:
     return scores.select("household_key", "segment")
 
 
-def _per_segment_households(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("segment").agg(F.count(F.lit(1)).alias("households"))
-
-
 def coupon_value_share(lines: DataFrame, scores: DataFrame) -> DataFrame:
     """Each segment's share of coupon money (minus the sum of coupon_disc)."""
     per_household = lines.where(F.col("household_key").isNotNull()).groupBy("household_key").agg(

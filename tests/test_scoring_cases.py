@@ -159,3 +159,28 @@ def test_scores_match_window_ranks_under_any_partitioning(spark, values, parts):
     )
     expected = {r["household_key"]: (r["r"], r["f"], r["m"]) for r in ref.collect()}
     assert got == expected
+
+
+def test_generic_rank_and_score_operators(spark):
+    from cartwise.operators.ranking import ordinal_rank, rank_quantile_score, value_quantile_score
+
+    values = [5, 3, 3, 9, 1, 3, 7, 7, 2, 8, 3]
+    df = spark.createDataFrame(
+        [(i, g, v) for g in (1, 2) for i, v in enumerate(values[: 5 + 3 * g])], "k long, g int, v long"
+    )
+    ranked = {(r["g"], r["k"]): r["rank"] for r in ordinal_rank(df, "v", "k", group_cols=["g"]).collect()}
+    scored = rank_quantile_score(df, "v", "k", "s", reverse=True, group_cols=["g"]).collect()
+    tied = value_quantile_score(df, "v", "k", "t", group_cols=["g"]).collect()
+    by_group = {}
+    for g in (1, 2):
+        rows = [(v, k) for (k, v) in enumerate(values[: 5 + 3 * g])]
+        n = len(rows)
+        order = sorted(rows)
+        for pos, (v, k) in enumerate(order, start=1):
+            assert ranked[(g, k)] == pos
+            bucket = 1 if n == 1 else max(1, -(-5 * (pos - 1) // (n - 1)))
+            by_group[(g, k, "s")] = 6 - bucket
+            min_rank = 1 + sum(1 for w, _ in rows if w < v)
+            by_group[(g, k, "t")] = 1 if n == 1 else max(1, -(-5 * (min_rank - 1) // (n - 1)))
+    assert all(r["s"] == by_group[(r["g"], r["k"], "s")] for r in scored)
+    assert all(r["t"] == by_group[(r["g"], r["k"], "t")] for r in tied)
