@@ -1,4 +1,4 @@
-"""Learned scores judged on households they were not trained on."""
+"""Learned scores measured on households they were not trained on."""
 
 import numpy as np
 import pandas as pd
