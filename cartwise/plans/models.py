@@ -81,3 +81,13 @@ def campaign_holdout_sample(
 EXACT_DAILY_ACTIVE_HOUSEHOLDS_SQL = """
 SELECT day, count(DISTINCT household_key) AS active_households
 FROM basket_lines WHERE household_key IS NOT NULL GROUP BY day"""
+
+
+def segment_uplift_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Difference-in-differences spend uplift of each campaign within each segment."""
+    return models.segment_uplift_by_campaign(
+        lines(spark, base_dir),
+        table(spark, base_dir, "assignments"),
+        table(spark, base_dir, "campaigns"),
+        scores(spark, base_dir),
+    )

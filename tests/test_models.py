@@ -78,3 +78,35 @@ def test_uplift_has_one_row_per_campaign(spark, sf001):
     out = models.campaign_causal_uplift(spark, sf001).toPandas()
     assert len(out) == 30 and out.campaign.is_unique
     assert (out.targeted_households + out.untargeted_households).nunique() == 1
+
+
+def test_segment_uplift_matches_brute_force(spark, sf001):
+    from cartwise.plans import rfm
+    from cartwise.sources import read_table
+
+    got = models.segment_uplift_by_campaign(spark, sf001).toPandas()
+    lines = read_table(spark, sf001, "basket_lines").toPandas()
+    scores = rfm.household_rfm_scores(spark, sf001).toPandas()[["household_key", "segment"]]
+    camps = read_table(spark, sf001, "campaigns").toPandas()
+    assigned = read_table(spark, sf001, "assignments").toPandas()
+    lines = lines[lines.household_key.notna()]
+    lines["spend"] = lines.sales_value.where(lines.sales_value > 0, 0).astype(float)
+    expected = {}
+    for c in camps.itertuples():
+        length = c.end_day - c.start_day + 1
+        during = lines[lines.day.between(c.start_day, c.end_day)].groupby("household_key").spend.sum()
+        before = lines[lines.day.between(c.start_day - length, c.start_day - 1)].groupby("household_key").spend.sum()
+        change = during.sub(before, fill_value=0)
+        targets = set(assigned[assigned.campaign == c.campaign].household_key)
+        for seg, members in scores.groupby("segment"):
+            keys = set(members.household_key)
+            t, u = keys & targets, keys - targets
+            t_mean = sum(change.get(k, 0.0) for k in t) / len(t) if t else None
+            u_mean = sum(change.get(k, 0.0) for k in u) / len(u) if u else None
+            expected[(c.campaign, seg)] = (len(t), len(u), t_mean, u_mean)
+    assert len(got) == len(expected)
+    for r in got.itertuples():
+        t, u, t_mean, u_mean = expected[(r.campaign, r.segment)]
+        assert (r.targeted_households, r.untargeted_households) == (t, u)
+        for a, b in ((r.targeted_spend_change, t_mean), (r.untargeted_spend_change, u_mean)):
+            assert (b is None and (a is None or np.isnan(a))) or abs(a - b) < 1e-6
