@@ -105,3 +105,26 @@ def merge_snapshot(history: DataFrame | None, snapshot: DataFrame, cutoff: int)
         F.lit(None).cast("int").alias("valid_to_day"),
     )
     return closed.unionByName(updated).unionByName(starting)
+
+
+def segment_retention(snapshot: DataFrame, lines: DataFrame, cutoff: int, horizon: int = 90) -> DataFrame:
+    """Share of each segment (as scored at ``cutoff``) that shops again within ``horizon`` days.
+
+    ``snapshot`` holds the households scored at the cutoff. Activity after
+    the cutoff is reduced to distinct households before it meets them.
+    """
+    later = (
+        lines.where(
+            F.col("household_key").isNotNull()
+            & (F.col("day") > cutoff)
+            & (F.col("day") <= cutoff + horizon)
+        )
+        .select("household_key")
+        .distinct()
+        .withColumn("_back", F.lit(1))
+    )
+    joined = snapshot.select("household_key", "segment").join(later, "household_key", "left")
+    return joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("households"),
+        F.count("_back").alias("retained"),
+    ).withColumn("retention_rate", ratio("retained", "households"))

@@ -122,3 +122,24 @@ SELECT household_key, segment, CAST(cutoff_day AS INTEGER) AS valid_from_day,
        CAST(lead(cutoff_day) OVER (PARTITION BY household_key ORDER BY cutoff_day) AS INTEGER)
            AS valid_to_day
 FROM starts"""
+
+
+def segment_retention(
+    spark: SparkSession, base_dir: str, cutoff: int = 621, horizon: int = 90
+) -> DataFrame:
+    """Share of each segment at the cutoff that shops again within the next 90 days."""
+    l = lines(spark, base_dir)
+    snapshot = rfm_scores_at_cutoffs(l, [cutoff])
+    return ops.segment_retention(snapshot, l, cutoff, horizon)
+
+
+SEGMENT_RETENTION_SQL = f"""
+WITH snap AS ({scores_at_cutoffs_sql([621])}),
+back AS (
+    SELECT DISTINCT household_key FROM basket_lines
+    WHERE household_key IS NOT NULL AND day > 621 AND day <= 711
+)
+SELECT s.segment, count(*) AS households, count(b.household_key) AS retained,
+       {ratio_sql("count(b.household_key)", "count(*)")} AS retention_rate
+FROM snap s LEFT JOIN back b USING (household_key)
+GROUP BY s.segment"""

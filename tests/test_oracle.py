@@ -64,7 +64,10 @@ CASES = {
             "income_band_kpis", "household_profile",
         ],
     ),
-    **_cases(history, ["monthly_segment_sizes", "segment_migration", "segment_history_merge"]),
+    **_cases(
+        history,
+        ["monthly_segment_sizes", "segment_migration", "segment_history_merge", "segment_retention"],
+    ),
     **_cases(ingest, ["ingest_basket_lines", "demographics_upsert"]),
     **_cases(segments, ["store_segment_mix"]),
     **_cases(coupons, ["redemption_lag_by_type"]),
