@@ -1,6 +1,6 @@
 """Segment sizes refreshed after every micro-batch of landed lines.
 
-The household metrics table is merged first (see ``household_metrics``);
+The stream is that of ``household_metrics``, whose table is merged first;
 the whole scored population is then re-ranked from that table, because one
 household's new purchase can move every quintile edge. The segment size
 table is replaced after each batch.
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from cartwise.operators.rfm import rfm_scores
 from cartwise.operators.segments import segment_sizes
 from cartwise.sources.versioned import VersionedTable, scratch_table_path
-from cartwise.streaming.household_metrics import household_metrics_handler
+from cartwise.streaming.household_metrics import (
+    household_metrics_handler,
+    household_metrics_stream,
+)
 from cartwise.streaming.runner import final_table, line_stream_of, run_to_end
 
 SIZES_SCHEMA = "segment string, households bigint, household_share double"
@@ -58,5 +61,6 @@ def streaming_segment_sizes(
     """Stream the purchase lines and keep the segment size table current."""
     path = table_path or scratch_table_path(spark, "segment_sizes")
     store, handler = segment_sizes_handler(spark, path)
-    run_to_end(line_stream_of(spark, base_dir), handler, f"{path}/_stream")
+    source = household_metrics_stream(line_stream_of(spark, base_dir))
+    run_to_end(source, handler, f"{path}/_stream")
     return final_table(spark, store, SIZES_SCHEMA)

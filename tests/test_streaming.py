@@ -45,17 +45,21 @@ def _stream_dir(tmp_path, files):
     return str(folder)
 
 
+def _metrics_run(spark, incoming, table):
+    store, handler = household_metrics.household_metrics_handler(spark, table)
+    source = household_metrics.household_metrics_stream(line_stream(spark, incoming))
+    run_to_end(source, handler, f"{table}/_stream")
+    return store, handler
+
+
 def test_household_metrics_resume_after_stop(spark, landed, tmp_path):
     base, files = landed
     table = str(tmp_path / "metrics")
     incoming = _stream_dir(tmp_path, files[:2])
-    store, handler = household_metrics.household_metrics_handler(spark, table)
-    run_to_end(line_stream(spark, incoming), handler, f"{table}/_stream")
-    first_version = store.latest()[0]
-    assert first_version == 2
+    store, _ = _metrics_run(spark, incoming, table)
+    assert store.latest()[0] == 2
     _stream_dir(tmp_path, files)
-    store, handler = household_metrics.household_metrics_handler(spark, table)
-    run_to_end(line_stream(spark, incoming), handler, f"{table}/_stream")
+    store, _ = _metrics_run(spark, incoming, table)
     assert store.latest()[0] == 3
     assert_same(store.read(), duck(base), plans.STREAMING_HOUSEHOLD_METRICS_SQL)
 
@@ -63,12 +67,11 @@ def test_household_metrics_resume_after_stop(spark, landed, tmp_path):
 def test_replayed_batch_is_not_counted_twice(spark, landed, tmp_path):
     base, files = landed
     table = str(tmp_path / "metrics")
-    store, handler = household_metrics.household_metrics_handler(spark, table)
-    batch = spark.read.parquet(files[0])
-    handler(batch, 0)
-    handler(batch, 0)
-    for i, f in enumerate(files[1:], start=1):
-        handler(spark.read.parquet(f), i)
+    store, handler = _metrics_run(spark, _stream_dir(tmp_path, files), table)
+    version = store.latest()[0]
+    # a batch id already committed is skipped, whatever it holds
+    handler(household_metrics.household_metrics_stream(spark.read.parquet(files[0])), 0)
+    assert store.latest()[0] == version
     assert_same(store.read(), duck(base), plans.STREAMING_HOUSEHOLD_METRICS_SQL)
 
 
@@ -76,7 +79,8 @@ def test_daily_revenue_over_batches(spark, landed, tmp_path):
     base, files = landed
     table = str(tmp_path / "daily")
     store, handler = daily_revenue.daily_revenue_handler(spark, table)
-    run_to_end(line_stream(spark, _stream_dir(tmp_path, files)), handler, f"{table}/_stream")
+    source = daily_revenue.daily_revenue_stream(line_stream(spark, _stream_dir(tmp_path, files)))
+    run_to_end(source, handler, f"{table}/_stream")
     assert store.latest()[0] == 3
     assert_same(store.read(), duck(base), plans.STREAMING_DAILY_REVENUE_SQL)
     late = daily_revenue.late_lines(spark, table)
@@ -98,6 +102,7 @@ def test_segment_sizes_over_batches(spark, landed, tmp_path):
     base, files = landed
     table = str(tmp_path / "sizes")
     store, handler = segment_sizes.segment_sizes_handler(spark, table)
-    run_to_end(line_stream(spark, _stream_dir(tmp_path, files)), handler, f"{table}/_stream")
+    source = household_metrics.household_metrics_stream(line_stream(spark, _stream_dir(tmp_path, files)))
+    run_to_end(source, handler, f"{table}/_stream")
     assert store.latest()[0] == 3
     assert_same(store.read(), duck(base), segments.SEGMENT_SIZES_SQL)
