@@ -70,6 +70,7 @@ CASES = {
     ),
     **_cases(ingest, ["ingest_basket_lines", "demographics_upsert"]),
     **_cases(segments, ["store_segment_mix"]),
+    "segment_export_rows": (demographics.segment_export_rows, demographics.RFM_SEGMENT_EXPORT_SQL),
     **_cases(coupons, ["redemption_lag_by_type"]),
     **_cases(profiling, ['transaction_profile', 'zero_value_lines', 'zero_baskets', 'demographic_coverage']),
     **_cases(rfm, ['recency', 'frequency', 'monetary']),
