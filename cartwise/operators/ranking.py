@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwise.session import ensure_checkpoint_dir, shuffle_partitions
 
@@ -37,7 +38,9 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def _sorted_checkpoint(df: DataFrame, keys: Sequence[str], num_partitions: int | None):
+def _sorted_checkpoint(
+    df: DataFrame, keys: Sequence[str], num_partitions: int | None, offsets: bool = True
+):
     """Range-partition and sort ``df`` on ``keys``, checkpoint it with sequence numbers.
 
     Returns the checkpointed rows with ``_part`` (range partition index) and
@@ -60,8 +63,9 @@ def _sorted_checkpoint(df: DataFrame, keys: Sequence[str], num_partitions: int |
         F.shiftright("_row_id", _ROW_BITS).alias("_part"),
         F.col("_row_id").bitwiseAND(F.lit(_ROW_MASK)).alias("_seq"),
     ).drop("_row_id")
-    offsets = _partition_offsets(located, F.count(F.lit(1)))
-    return located, offsets
+    if not offsets:
+        return located, None
+    return located, _partition_offsets(located, F.count(F.lit(1)))
 
 
 # Most rows a range partition of a sort should hold, and the fewest worth a task.
@@ -201,40 +205,11 @@ def multi_quantile_thresholds(
         ).alias("_x"),
     ).select(*group_cols, "_x._metric", "_x._v", "_k").where(F.col("_v").isNotNull())
     tags = [*group_cols, "_metric"]
-    located, offsets = _sorted_checkpoint(stacked, [*tags, "_v", "_k"], num_partitions)
-    extents = _group_extents(located, offsets, tags)
-    steps = F.create_map(
-        *[x for i, (_, _, ties) in enumerate(specs) for x in (F.lit(i), F.lit(0 if ties == "first" else 1))]
+    located, _ = _sorted_checkpoint(stacked, [*tags, "_v", "_k"], num_partitions, offsets=False)
+    targets, groups = _target_rows(located, tags, specs, q, group_cols)
+    hits = located.join(F.broadcast(targets), ["_part", "_seq"]).select(
+        *[F.col(f"_t_{c}").alias(c) for c in tags], "_s", "_v", "_k"
     )
-    targets = extents.select(
-        *tags,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(s).alias("_s"),
-                        (
-                            F.col("_start")
-                            + first_rank_of_bucket(F.col("_n"), s, q)
-                            - steps[F.col("_metric")]
-                            - F.lit(1)
-                        ).alias("_global"),
-                        (first_rank_of_bucket(F.col("_n"), s, q) - steps[F.col("_metric")]).alias(
-                            "_rank"
-                        ),
-                    )
-                    for s in range(2, q + 1)
-                ]
-            )
-        ).alias("_t"),
-        "_n",
-    ).select(*tags, "_t._s", "_t._global", "_t._rank", "_n").where(
-        (F.col("_rank") >= 1) & (F.col("_rank") <= F.col("_n"))
-    )
-    placed = located.join(F.broadcast(offsets), "_part").select(
-        *tags, "_v", "_k", (F.col("_offset") + F.col("_seq") + F.lit(1)).alias("_global")
-    )
-    hits = placed.join(F.broadcast(targets.drop("_rank", "_n")), [*tags, "_global"])
     pivoted = []
     for i, (prefix, col, ties) in enumerate(specs):
         original = df.schema[col].dataType
@@ -251,11 +226,71 @@ def multi_quantile_thresholds(
             )
     if group_cols:
         thresholds = hits.groupBy(*group_cols).agg(*pivoted)
-        every_group = extents.select(*group_cols).distinct()
-        return every_group.join(thresholds, list(group_cols), "left")
+        return groups.join(thresholds, list(group_cols), "left")
     return hits.agg(*pivoted)
 
 
+def _target_rows(
+    located: DataFrame, tags: Sequence[str], specs, q: int, group_cols: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """(partition, sequence) of every bucket-step row, with its group, metric and step,
+    and a table of every group present (one row each).
+
+    Built from one row per (range partition, group) holding its row count
+    and first sequence number: groups are contiguous in the sort, so this
+    table has about as many rows as partitions plus groups, and it gives
+    every partition's offset and every group's first global position.
+    """
+    counts = (
+        located.groupBy("_part", *tags)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+        .collect()
+    )
+    per_part: dict[int, int] = {}
+    for row in counts:
+        per_part[row["_part"]] = per_part.get(row["_part"], 0) + row["_n"]
+    offsets, running = {}, 0
+    for part in sorted(per_part):
+        offsets[part] = running
+        running += per_part[part]
+    starts: dict[tuple, list[int]] = {}
+    for row in counts:
+        key = tuple(row[c] for c in tags)
+        begin = offsets[row["_part"]] + row["_first"] + 1
+        start, size = starts.get(key, (begin, 0))
+        starts[key] = (min(start, begin), size + row["_n"])
+    bounds = sorted((offsets[p], offsets[p] + per_part[p], p) for p in per_part)
+    steps = {i: (0 if ties == "first" else 1) for i, (_, _, ties) in enumerate(specs)}
+    rows = []
+    for key, (start, size) in starts.items():
+        metric = key[-1]
+        for s in range(2, q + 1):
+            rank = (s - 1) * (size - 1) // q + 2 - steps[metric]
+            if not 1 <= rank <= size:
+                continue
+            target = start + rank - 1
+            for low, high, part in bounds:
+                if low < target <= high:
+                    rows.append((*key, s, part, target - low - 1))
+                    break
+    spark = located.sparkSession
+    fields = [located.schema[c] for c in tags]
+    schema = T.StructType(
+        [T.StructField(f"_t_{f.name}", f.dataType, True) for f in fields]
+        + [
+            T.StructField("_s", T.IntegerType(), False),
+            T.StructField("_part", T.LongType(), False),
+            T.StructField("_seq", T.LongType(), False),
+        ]
+    )
+    targets = spark.createDataFrame(rows, schema)
+    if not group_cols:
+        return targets, None
+    group_rows = sorted({key[: len(group_cols)] for key in starts})
+    group_schema = T.StructType([located.schema[c] for c in group_cols])
+    return targets, spark.createDataFrame(group_rows, group_schema)
+
+
 def quantile_thresholds(
     df: DataFrame,
     value_col: str,
