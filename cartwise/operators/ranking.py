@@ -44,10 +44,10 @@ def _sorted_checkpoint(
     """Range-partition and sort ``df`` on ``keys``, checkpoint it with sequence numbers.
 
     Returns the checkpointed rows with ``_part`` (range partition index) and
-    ``_seq`` (0-based position inside the partition), and a table of
-    partition offsets (``_part``, ``_offset``): rows in earlier partitions.
-    The offset table has one row per range partition, so its size is bounded
-    by the partition count.
+    ``_seq`` (0-based position inside the partition), and, unless ``offsets``
+    is false, a table of partition offsets (``_part``, ``_offset``): rows in
+    earlier partitions. The offset table has one row per range partition, so
+    its size is bounded by the partition count.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
