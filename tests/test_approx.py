@@ -67,3 +67,13 @@ def test_holdout_is_stable_and_sized(spark, sf001):
     for _, group in sample.groupby("segment"):
         m = len(group)
         assert abs(group.holdout.sum() - 0.1 * m) <= 4 * math.sqrt(m * 0.1 * 0.9) + 1
+
+
+def test_sketch_option_stays_close(spark, sf001):
+    from cartwise.operators.approx import approx_daily_active_households
+
+    lines = read_table(spark, sf001, "basket_lines")
+    sketch = {r["day"]: r["active_households"] for r in approx_daily_active_households(lines, rsd=0.01).collect()}
+    exact = {r["day"]: r["active_households"] for r in approx_daily_active_households(lines).collect()}
+    assert sketch.keys() == exact.keys()
+    assert all(abs(sketch[d] - exact[d]) <= max(2, 0.1 * exact[d]) for d in exact)

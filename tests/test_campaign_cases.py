@@ -109,3 +109,21 @@ def test_latest_record_wins(case, spark):
     latest = demo.latest_records(case["demographics"].unionByName(later))
     row = latest.where(F.col("household_key") == 1).collect()[0]
     assert (row["income_desc"], row["household_size_desc"]) == ("75-99K", "3")
+
+
+def test_line_level_matches_agree_with_summary(case):
+    windows = camp.campaign_windows(case["assignments"], case["campaigns"])
+    matches = camp.in_window_transactions(windows, case["lines"])
+    summary = camp.in_window_summary(case["assignments"], case["campaigns"], case["lines"]).collect()[0]
+    assert matches.count() == summary["matched_lines"] == 5
+    assert matches.select("household_key").distinct().count() == summary["responding_households"] == 3
+
+
+def test_window_overlaps(spark):
+    # made-up catalogue: 1 and 2 share days 5..10, 3 touches 2 on day 20 only
+    cat = spark.createDataFrame(
+        [(1, "Mailer", 1, 10), (2, "Display", 5, 20), (3, "Mailer", 20, 30), (4, "Mailer", 40, 41)],
+        CAMPAIGNS,
+    )
+    got = {(r["campaign_a"], r["campaign_b"]): r["overlap_days"] for r in camp.campaign_window_overlaps(cat).collect()}
+    assert got == {(1, 2): 6, (2, 3): 1}
