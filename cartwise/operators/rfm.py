@@ -187,8 +187,37 @@ def rfm_scores(
 
 
 def household_rfm_scores(lines: DataFrame, reference_day: int | None = None, q: int = 5) -> DataFrame:
-    """Metrics, scores and segment of every household that shops."""
-    return rfm_scores(household_rfm_metrics(lines, reference_day), q=q)
+    """Metrics, scores and segment of every household that shops.
+
+    The lines are aggregated once per household, the group of lines without
+    a household included, and checkpointed; the default reference day is
+    then the largest last day in that small table, so the lines are scanned
+    a single time.
+    """
+    if reference_day is not None:
+        return rfm_scores(household_rfm_metrics(lines, reference_day), q=q)
+    ensure_checkpoint_dir(lines.sparkSession)
+    groups = (
+        lines.groupBy("household_key")
+        .agg(
+            F.max("day").alias("last_day"),
+            F.count_distinct("basket_id").alias("frequency"),
+            money_sum(positive_sales()).alias("monetary"),
+        )
+        .checkpoint(eager=True)
+    )
+    ref = groups.agg((F.max("last_day") + F.lit(1)).alias("_reference_day"))
+    metrics = (
+        groups.where(F.col("household_key").isNotNull())
+        .crossJoin(F.broadcast(ref))
+        .select(
+            "household_key",
+            (F.col("_reference_day") - F.col("last_day")).cast("int").alias("recency_days"),
+            F.col("frequency").cast("long").alias("frequency"),
+            F.col("monetary"),
+        )
+    )
+    return rfm_scores(metrics, q=q, checkpoint=False)
 
 
 def rfm_scores_at_cutoffs(lines: DataFrame, cutoffs: Sequence[int], q: int = 5) -> DataFrame:
