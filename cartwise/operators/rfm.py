@@ -69,10 +69,10 @@ def household_rfm_metrics_at_cutoffs(lines: DataFrame, cutoffs: Sequence[int]) -
     """Metrics as they stood at each cutoff day c: lines with day <= c, reference day c + 1.
 
     One row per ``(cutoff_day, household_key)`` for households with a line by
-    the cutoff. Lines are first reduced to per-household daily and per-basket
-    events, summed into the interval between consecutive cutoffs, and each
-    interval total is then added to every later cutoff. The lines are read
-    once whatever the number of cutoffs.
+    the cutoff. Lines are first reduced to per-basket events (a basket event
+    on its first day, spend events per day), summed into the interval between
+    consecutive cutoffs, and each interval total is then added to every later
+    cutoff. The lines are read once whatever the number of cutoffs.
     """
     cuts = sorted({int(c) for c in cutoffs})
     if not cuts:
@@ -84,21 +84,41 @@ def household_rfm_metrics_at_cutoffs(lines: DataFrame, cutoffs: Sequence[int]) -
     for i, c in enumerate(cuts):
         interval = (F.when(F.col("day") <= c, F.lit(i)) if interval is None
                     else interval.when(F.col("day") <= c, F.lit(i)))
-    baskets = (
-        shoppers.groupBy("household_key", "basket_id")
-        .agg(F.min("day").alias("day"))
-        .select("household_key", "day", F.lit(1).cast("long").alias("baskets"),
-                F.lit(None).cast(MONEY).alias("spend"))
-    )
-    daily = (
-        shoppers.groupBy("household_key", "day")
-        .agg(F.sum(positive_sales()).alias("spend"))
-        .select("household_key", "day", F.lit(0).cast("long").alias("baskets"),
-                F.col("spend").cast(MONEY).alias("spend"))
+    # One chain over the lines: per (household, basket) its first day and its
+    # spend per day (a basket spans one day, or very few), turned into events:
+    # one basket event on the first day and one spend event per day.
+    per_basket = (
+        shoppers.groupBy("household_key", "basket_id", "day")
+        .agg(F.sum(positive_sales()).cast(MONEY).alias("spend"))
+        .groupBy("household_key", "basket_id")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.collect_list(F.struct("day", "spend")).alias("parts"),
+        )
     )
+    event = "struct<day:int,baskets:bigint,spend:decimal(18,2)>"
+    events = per_basket.select(
+        "household_key",
+        F.explode(
+            F.concat(
+                F.array(
+                    F.struct(
+                        F.col("first_day").alias("day"),
+                        F.lit(1).cast("long").alias("baskets"),
+                        F.lit(None).cast(MONEY).alias("spend"),
+                    ).cast(event)
+                ),
+                F.transform(
+                    "parts",
+                    lambda p: F.struct(
+                        p["day"].alias("day"), F.lit(0).cast("long").alias("baskets"), p["spend"].alias("spend")
+                    ).cast(event),
+                ),
+            )
+        ).alias("e"),
+    ).select("household_key", "e.day", "e.baskets", "e.spend")
     per_interval = (
-        baskets.unionByName(daily)
-        .withColumn("_interval", interval)
+        events.withColumn("_interval", interval)
         .groupBy("household_key", "_interval")
         .agg(
             F.max("day").alias("last_day"),
