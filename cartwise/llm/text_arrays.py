@@ -56,7 +56,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -65,7 +65,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _power_tables(size_log2: int) -> tuple[np.ndarray, np.ndarray]:
     n = 1 << size_log2
-    return _powers(int(MULTIPLIER), n), _powers(pow(int(MULTIPLIER), -1, 1 << 64), n)
+    return powers(int(MULTIPLIER), n), powers(pow(int(MULTIPLIER), -1, 1 << 64), n)
 
 
 class PrefixHash:
