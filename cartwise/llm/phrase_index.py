@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from cartwise.session import ensure_checkpoint_dir
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: ASCII other than letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def words(text: Column) -> Column:
-    """Words of a text in order, ASCII letters in lower case; none for NULL."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), 0), F.array().cast("array<string>"))
+def parts(text: Column) -> Column:
+    """Words of a text as written, with an empty string first or last where it starts or ends with none."""
+    return F.split(text, BETWEEN_WORDS)
+
+
+def lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def word_count(text: Column) -> Column:
+    """Number of words; the lambda keeps the text from being split once for each use."""
+    outer = lambda w: (w[0] == "").cast("int") + ((F.size(w) > 1) & (F.element_at(w, -1) == "")).cast("int")
+    return F.coalesce(F.transform(F.array(parts(text)), lambda w: F.size(w) - outer(w))[0], F.lit(0))
 
 
 def benchmark_phrases(benchmark: DataFrame, size: int) -> DataFrame:
@@ -24,7 +34,7 @@ def benchmark_phrases(benchmark: DataFrame, size: int) -> DataFrame:
     An item with fewer words is one phrase; an item without words has none.
     """
     items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), words(F.col("text")).alias("words")
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.array_remove(parts(lower_ascii(F.col("text"))), "").alias("words")
     ).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (size - 1), F.lit(1)))
     phrases = items.select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, size))).alias("phrase"))
@@ -32,51 +42,47 @@ def benchmark_phrases(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Postings (term, doc_id, position) of the given terms; positions count from 1."""
-    postings = docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("position", "term"))
-    return postings.join(terms, "term").select("term", "doc_id", (F.col("position") + 1).alias("position"))
+    """Postings (term, doc_id, position) of the given lower-case terms.
 
+    Other letters than ASCII are lower-cased too, so that a list may hold a few
+    places more than asked for, never fewer.
+    """
+    postings = docs.select("doc_id", F.posexplode(parts(F.col("text"))).alias("position", "term"))
+    return postings.withColumn("term", F.lower("term")).join(terms, "term")
 
-def phrase_candidates(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Places (doc_id, phrase, items, start) where the two rarest terms of a phrase fit together.
 
-    Each posting minus the term's offset in the phrase is a possible start. The
-    lists of the rarest and the second rarest term are intersected on it; with
-    ``slop`` the two may differ by that many words, which finds passages with
-    words put in or left out between them. A phrase with a term that no document
-    has is dropped before any posting is stored.
+def phrase_candidates(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+    """Places (doc_id, phrase, items, start) where two rare terms of a phrase fit together.
+
+    Postings are stored for two terms of each phrase: those in the fewest
+    phrases, the longest first. Each posting minus the term's offset in the
+    phrase is a possible start. The list that is shorter in the corpus comes
+    first and is intersected with the other on the start; with ``slop`` the two
+    may differ by that many words, which finds passages with words put in or
+    left out between them.
     """
-    terms = phrases.select(F.posexplode("phrase").alias("offset", "term"), "phrase")
-    counted = (
-        docs.select(F.explode(words(F.col("text"))).alias("term"))
-        .join(terms.select("term").distinct(), "term")
-        .groupBy("term")
-        .agg(F.count("*").alias("held"))
+    terms = phrases.select(F.posexplode("phrase").alias("offset", "term"), "phrase").withColumn("term", F.lower("term"))
+    spread = terms.groupBy("term").agg(F.count("*").alias("held"))
+    order = F.struct("held", (-F.length("term")).alias("short"), "term", "offset")
+    rare = terms.join(spread, "term").groupBy("phrase").agg(F.sort_array(F.collect_list(order)).alias("by_count"))
+    rare = rare.select("phrase", F.explode(F.slice("by_count", 1, 2)).alias("rare"))
+    rare = rare.select("phrase", "rare.term", "rare.offset").checkpoint()
+    postings = index_terms(docs, rare.select("term").distinct()).checkpoint()
+    lists = rare.join(postings.groupBy("term").agg(F.count("*").alias("held")), "term")
+    pairs = lists.groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("held", "term", "offset"))).alias("by_count"))
+    pairs = (
+        pairs.where(F.size("by_count") == F.least(F.size("phrase"), F.lit(2)))
+        .select("phrase", F.col("by_count")[0].alias("one"), F.element_at("by_count", -1).alias("two"))
+        .withColumn("term", F.col("one.term"))
     )
-    rarest = (
-        terms.join(counted, "term")
-        .groupBy("phrase")
-        .agg(F.sort_array(F.collect_list(F.struct("held", "term", "offset"))).alias("by_count"))
-        .where(F.size("by_count") == F.size("phrase"))
-        .select(
-            "phrase",
-            F.col("by_count")[0].alias("one"),
-            F.element_at("by_count", F.least(F.size("by_count"), F.lit(2))).alias("two"),
-        )
-        .checkpoint()
-    )
-    wanted = rarest.select(F.col("one.term").alias("term")).union(rarest.select("two.term")).distinct()
-    postings = index_terms(docs, wanted).checkpoint()
-    first = (
-        postings.join(rarest, F.col("term") == F.col("one.term"))
-        .select("doc_id", "phrase", "two", (F.col("position") - F.col("one.offset")).alias("start"))
-        .where("start > 0")
+    first = postings.join(pairs, "term").select(
+        "doc_id", "phrase", "two", (F.col("position") - F.col("one.offset")).alias("start")
     )
     second = postings.select(F.col("doc_id").alias("doc"), F.col("term").alias("other"), F.col("position").alias("at"))
-    same_place = F.col("at") - F.col("two.offset") - F.col("start")
-    near = same_place == 0 if slop == 0 else F.abs(same_place) <= slop
+    apart = F.col("at") - F.col("two.offset") - F.col("start")
+    near = apart == 0 if slop == 0 else F.abs(apart) <= slop
     found = first.join(second, F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("two.term") == F.col("other")) & near)
-    return found.select("doc_id", "phrase", "start").distinct().join(phrases, "phrase")
+    return found.where("start >= 0").select("doc_id", "phrase", "start").distinct().join(phrases, "phrase")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10, slop: int = 0) -> DataFrame:
@@ -103,18 +109,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10, slo
     )
     none = F.array().cast("array<string>")
     ids = lambda matches: F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform(matches, lambda m: m["items"])))), none)
+    occurs = lambda w: F.filter("found", lambda m: F.slice(w, m["start"] + 1, F.size(m["phrase"])) == m["phrase"])
+    exact = F.transform(F.array(parts(lower_ascii(F.col("text")))), occurs)[0]
     places = F.flatten(
         F.transform("exact", lambda m: F.sequence(m["start"], m["start"] + F.size(m["phrase"]) - 1))
     )
     return (
         docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-        .select("doc_id", words(F.col("text")).alias("words"), "found")
-        .withColumn(
-            "exact", F.filter("found", lambda m: F.slice("words", m["start"], F.size(m["phrase"])) == m["phrase"])
-        )
+        .select("doc_id", word_count(F.col("text")).alias("n_words"), "found", F.when(F.col("found").isNotNull(), exact).alias("exact"))
         .select(
             "doc_id",
-            F.size("words").cast("long").alias("n_words"),
+            F.col("n_words").cast("long").alias("n_words"),
             F.coalesce(F.size(F.array_distinct(places)), F.lit(0)).cast("long").alias("n_hit"),
             ids("exact").alias("items"),
             ids("found").alias("near_items"),
