@@ -12,12 +12,12 @@ text is shuffled once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.session import shuffle_partitions
@@ -44,17 +44,23 @@ class TextBlocks:
         return other.repartition(self.count, "block")
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextBlocks:
-    """Deal ``docs`` (doc_id, text) into blocks of at most about ``block_bytes``.
+def text_blocks(docs: DataFrame, size: int | None = None, together: Column | None = None) -> TextBlocks:
+    """Deal ``docs`` (doc_id, text) into blocks of a few megabytes.
+
+    ``size`` is their total size in bytes if it is known, and rows with one
+    value of ``together`` share a block.
 
     There are at least as many blocks as shuffle partitions, so that Spark joins
     the texts with what it learns about them without dealing them again.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
-    count = max(shuffle_partitions(docs.sparkSession), -(-size // block_bytes))
-    block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(count)).cast("int")
-    frame = docs.select(block.alias("block"), "doc_id", "text").repartition(count, "block")
+    text = F.col("text").cast("string")
+    if size is None:
+        size = docs.agg(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
+    count = max(shuffle_partitions(docs.sparkSession), -(-size // BLOCK_BYTES))
+    place = F.xxhash64("doc_id", F.length(text)) if together is None else F.xxhash64(together)
+    block = F.pmod(place, F.lit(count)).cast("int").alias("block")
+    frame = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    frame = frame.repartition(count, "block")
     return TextBlocks(frame, count, max(0, int(size // RANGE_BYTES).bit_length()))
 
 
