@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from cartwise.session import shuffle_partitions
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Hashes that the owner of a range holds at once, if every text byte gave a fifth of one.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 
 SENT = "range int, block int, keys binary, marks binary"
 ANSWER = "block int, keys binary, marks binary"

@@ -10,7 +10,7 @@ within the text that its windows span, go through a merge sort that compares
 two suffixes by a binary search for their common length over polynomial prefix
 hashes, so a comparison takes a logarithmic number of steps. Neighbours in that
 order share the longest right-hand texts; windows are repeated where the text on
-the left is the same as well. Matches are compared byte by byte in the end, and
+the left is the same as well. Matches are compared byte by byte, and all is
 sorted again under other hashes should one be a collision.
 """
 
@@ -25,7 +25,7 @@ from cartwise.llm import shared_keys as sk
 from cartwise.llm import text_arrays as ta
 
 ANCHOR_BYTES = 32
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 CONTEXTS = "range int, block int, contexts binary, text binary, runs binary"
 SPANS = "block int, spans binary"
@@ -93,8 +93,12 @@ class Suffixes:
 
     def same_bytes(self, one: np.ndarray, two: np.ndarray, lengths: np.ndarray) -> bool:
         """Whether the texts at two lists of places are equal over the given lengths."""
-        within = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        return bool(np.all(self.data[np.repeat(one, lengths) + within] == self.data[np.repeat(two, lengths) + within]))
+        for a, b in ta.slices(np.r_[0, np.cumsum(lengths)], SLICE_BYTES):
+            sizes = lengths[a:b]
+            within = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            if np.any(self.data[np.repeat(one[a:b], sizes) + within] != self.data[np.repeat(two[a:b], sizes) + within]):
+                return False
+        return True
 
 
 def repeated_windows(suffixes: Suffixes, held: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray] | None:

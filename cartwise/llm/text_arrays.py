@@ -72,7 +72,7 @@ class PrefixHash:
     """Polynomial hash of any byte range of a buffer, from one pass over its prefixes."""
 
     def __init__(self, data: np.ndarray):
-        self.powers, self.inverse = _power_tables(max(20, int(len(data) + 1).bit_length()))
+        self.powers, self.inverse = _power_tables(max(19, int(len(data) + 1).bit_length()))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(BYTE_VALUES[data] * self.powers[: len(data)], out=self.sums[1:])
 
@@ -134,7 +134,7 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(change[:n]) > 0
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, slice_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, slice_bytes: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a large batch, and the text it belongs to."""
     hashes, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for first, last in slices(offsets, slice_bytes):
