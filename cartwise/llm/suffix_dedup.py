@@ -40,12 +40,15 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray, left: np.ndarray, at: np.ndarray, right: np.ndarray, seed: int):
         self.data, self.left, self.at, self.right = data, left, at, right
-        lengths = right - left
-        longest = int(lengths.max()) + 1
-        self.inverse = ta.powers(pow(int(ta.MULTIPLIER) + 2 * seed, -1, 1 << 64), longest)
-        place = np.arange(len(data)) - np.repeat(left, lengths)
+        longest = int((right - left).max()) + 1
+        base = int(ta.MULTIPLIER) + 2 * seed
+        powers, self.inverse = ta.powers(base, longest), ta.powers(pow(base, -1, 1 << 64), longest)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(ta.BYTE_VALUES[data] * ta.powers(int(ta.MULTIPLIER) + 2 * seed, longest)[place], out=self.sums[1:])
+        for a, b in ta.slices(np.r_[left, right[-1:]], SLICE_BYTES):
+            part = slice(left[a], right[b - 1])
+            place = np.arange(part.start, part.stop) - np.repeat(left[a:b], (right - left)[a:b])
+            values = ta.BYTE_VALUES[data[part]] * powers[place]
+            self.sums[part.start + 1 : part.stop + 1] = np.cumsum(values) + self.sums[part.start]
         self.steps = [1 << k for k in reversed(range(longest.bit_length()))]
 
     def hashes(self, which, start, end) -> np.ndarray:
@@ -101,8 +104,8 @@ class Suffixes:
         return True
 
 
-def repeated_windows(suffixes: Suffixes, held: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """Windows that occur more than once, as suffix numbers and bytes to the left of the anchor.
+def repeated_windows(suffixes: Suffixes, held: np.ndarray, size: int) -> np.ndarray | None:
+    """Windows that occur more than once, as rows of suffix number, least and most bytes left of the anchor.
 
     ``held`` says how often each text occurs. None if two different texts had one hash.
     """
@@ -111,10 +114,17 @@ def repeated_windows(suffixes: Suffixes, held: np.ndarray, size: int) -> tuple[n
     if not suffixes.same_bytes(suffixes.at[order[:-1]], suffixes.at[order[1:]], common):
         return None
     at, left, right = suffixes.at[order], suffixes.left[order], suffixes.right[order]
-    found, found_left = [], []
+    found, since = [np.zeros((0, 3), np.int64)], np.full(len(order), -1)
+
+    def close(which: np.ndarray, last: int) -> None:
+        found.append(np.stack([order[which], since[which], np.full(len(which), last)], axis=1))
+        since[which] = -1
+
     for back in range(size - ANCHOR_BYTES + 1):
+        now = np.zeros(len(order), bool)
         here = np.flatnonzero((at - back >= left) & (at - back + size <= right))
         if not len(here):
+            close(np.flatnonzero(since >= 0), back - 1)
             continue
         group = np.r_[0, np.cumsum(common < size - back)][here].astype(np.uint64)
         keys = ta.mixed(suffixes.hashes(order[here], at[here] - back, at[here]) + group * ta.MULTIPLIER)
@@ -126,11 +136,11 @@ def repeated_windows(suffixes: Suffixes, held: np.ndarray, size: int) -> tuple[n
         other = members != model
         if not suffixes.same_bytes(at[members[other]] - back, at[model[other]] - back, np.full(other.sum(), min(back, 16))):
             return None
-        found.append(order[members])
-        found_left.append(np.full(len(members), back))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(found), np.concatenate(found_left)
+        now[members] = True
+        close(np.flatnonzero(~now & (since >= 0)), back - 1)
+        since[now & (since < 0)] = back
+    close(np.flatnonzero(since >= 0), size - ANCHOR_BYTES)
+    return np.concatenate(found)
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -246,13 +256,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400, whole_charact
         while found is None:
             found = repeated_windows(Suffixes(data, left, at, right, seed), held, min_bytes)
             seed += 1
-        # windows next to each other make one span of their context
-        which, start = found[0], at[found[0]] - left[found[0]] - found[1]
-        order = np.lexsort((start, which))
-        which, start = which[order], start[order]
-        new = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (start[1:] != start[:-1] + 1)][: len(which)])
-        ends = start[np.r_[new[1:], len(start)] - 1] + min_bytes if len(new) else start
-        which, start = which[new], start[new]
+        which, least, most = found[np.argsort(found[:, 0], kind="stable")].T
+        start, ends = (at - left)[which] - most, (at - left)[which] - least + min_bytes
         bounds = np.searchsorted(which, np.arange(len(numbers) + 1))
         spans = []
         for first, number in runs:
