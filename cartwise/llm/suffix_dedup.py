@@ -16,6 +16,8 @@ sorted again under other hashes should one be a collision.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -237,21 +239,23 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400, whole_charact
         return pa.table(rows, pa.schema([("range", pa.int32()), ("block", pa.int32()), *((x, pa.binary()) for x in ("contexts", "text", "runs"))]))
 
     def sort_contexts(rows: pa.Table) -> pa.Table:
-        numbers: dict[tuple[int, bytes], int] = {}
-        runs = []
+        numbers: dict[bytes, int] = {}
+        runs, data, at = [], [], []
         for contexts, text, own in zip(rows["contexts"], rows["text"], rows["runs"]):
-            at, lengths = unpacked(contexts, 2)
-            text, ends = text.as_py(), np.cumsum(lengths)
-            number = np.array(
-                [numbers.setdefault((int(a), text[e - n : e]), len(numbers)) for a, n, e in zip(at, lengths, ends)]
-            )
+            places, lengths = unpacked(contexts, 2)
+            text, ends, number = memoryview(text.as_buffer()), np.cumsum(lengths), []
+            for place, start, end in zip(places, ends - lengths, ends):
+                name = blake2b(text[start:end], digest_size=16, key=int(place).to_bytes(4, "little")).digest()
+                number.append(numbers.setdefault(name, len(numbers)))
+                if number[-1] == len(at):
+                    data.append(np.frombuffer(text[start:end], np.uint8))
+                    at.append(place)
             first, which = unpacked(own, 2)
-            runs.append((first, number[which]))
+            runs.append((first, np.array(number)[which]))
         held = np.bincount(np.concatenate([x for _, x in runs]))
-        data = np.frombuffer(b"".join(text for _, text in numbers), np.uint8)
-        right = np.cumsum([len(text) for _, text in numbers])
+        right = np.cumsum([len(x) for x in data])
         left = np.r_[0, right[:-1]]
-        at = left + np.array([a for a, _ in numbers])
+        data, at = np.concatenate(data), left + np.array(at)
         found, seed = None, 0
         while found is None:
             found = repeated_windows(Suffixes(data, left, at, right, seed), held, min_bytes)
