@@ -37,7 +37,7 @@ def _anchors(words: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarra
     if not len(least):
         return least, np.zeros(0, np.int64)
     at = np.flatnonzero(texts[: len(least)] == texts[size - 1 :])
-    return least[at], at
+    return ta.mixed(least[at]), at  # smallest hashes are all near zero, so they are spread out again
 
 
 def remove_copied_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
@@ -104,7 +104,7 @@ def remove_copied_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
         drop = ta.covered(starts[copied], starts[copied] + min_words, len(words))
         removed = np.bincount(owner[drop], minlength=texts.num_rows)
         kept, counts, done = [], [], 0
-        for a, b in ta.slices(offsets, 1 << 20):
+        for a, b in ta.slices(offsets, 1 << 19):
             part = ta.Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             kept.append(ta.join_words(part, ~drop[done : done + len(part.starts)]))
             counts.append(part.counts)

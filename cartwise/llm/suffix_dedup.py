@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cartwise.llm import shared_keys as sk
 from cartwise.llm import text_arrays as ta
 
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 200
 SLICE_BYTES = 1 << 19
 
 CONTEXTS = "range int, block int, contexts binary, text binary, runs binary"
@@ -170,7 +170,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
         first = np.flatnonzero(new)
         last = np.r_[first[1:], len(new)] - 1
         first, last = first[inside[first]], last[inside[first]]
-        runs.append((grams[anchors[first]], *(x + offsets[a] for x in (anchors[first], first, last))))
+        # smallest hashes are all near zero, so they are spread out again
+        runs.append((ta.mixed(grams[anchors[first]]), *(x + offsets[a] for x in (anchors[first], first, last))))
     if not runs:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(x) for x in zip(*runs))
