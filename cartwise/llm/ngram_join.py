@@ -10,15 +10,17 @@ verified on the whole sets.
 
 Groups of copies are never expanded into all pairs. Documents with one set are
 one class. Within an index entry every class is first compared with the entry's
-smallest class alone; what that links is one component, and only classes of an
-entry that are still apart are compared with each other.
+most typical class alone, the one whose tokens are the most frequent: the text
+that the others were copied from, if it is there. What that links is one
+component, and only classes of an entry that are still apart are compared with
+each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import shared_keys as sk
@@ -29,7 +31,7 @@ from cartwise.session import ensure_checkpoint_dir
 #: Tokens in 2 to the power of this many documents, or more, are indexed in pairs.
 FREQUENT = 7
 
-SETS = "doc_id long, n_shingles long, class long, entries array<long>, tokens binary"
+SETS = "doc_id long, n_shingles long, class long, alone long, typical double, entries array<long>, tokens binary"
 
 
 def token_sets(texts: pa.Table, size: int) -> list[np.ndarray]:
@@ -131,11 +133,13 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
         every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
         hit, at = sk.find(sk.short(every, bits), known)
         frequency = np.where(hit, frequencies[at] if len(known) else 0, 0)
-        classes, entries, tokens, seen = [], [], [], set()
+        classes, alone, typical, entries, tokens, seen = [], [], [], [], [], set()
         for own, often in zip(sets, np.split(frequency, np.cumsum(lengths)[:-1])):
             name = int(ta.mixed(np.add.reduce(ta.mixed(own + np.uint64(1)), keepdims=True)).view(np.int64)[0])
             found = index_entries(own, often, percent) if len(own) and name not in seen else own[:0]
             classes.append(name if len(own) else None)
+            alone.append(int(np.count_nonzero(often == 0)))
+            typical.append(float(often.mean()) if len(own) else None)
             entries.append(found.view(np.int64) if len(found) else None)
             tokens.append(own.tobytes() if len(found) else None)
             seen.add(name)
@@ -144,6 +148,8 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
                 "doc_id": texts["doc_id"],
                 "n_shingles": lengths,
                 "class": pa.array(classes, pa.int64()),
+                "alone": pa.array(alone, pa.int64()),
+                "typical": pa.array(typical, pa.float64()),
                 "entries": pa.array(entries, pa.list_(pa.int64())),
                 "tokens": pa.array(tokens, pa.binary()),
             }
@@ -167,33 +173,47 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     )
 
 
+def _can_be_alike(percent: int) -> Column:
+    """Bound on the similarity of sets of n and m tokens, u and v of which no other document has."""
+    n, m, u, v = (F.col(x) for x in "nmuv")
+    return F.least(n - u, m - v) * 100 >= F.greatest(n + v, m + u) * percent
+
+
 def _class_links(classes: DataFrame, percent: int) -> DataFrame:
     """Links between classes that connect all classes which similar pairs connect."""
-    alike = F.col("n") * 100 >= F.col("m") * percent, F.col("m") * 100 >= F.col("n") * percent
-    index = classes.select("class", F.col("n_shingles").alias("n"), F.explode("entries").alias("entry"))
+    index = classes.select(
+        "class", F.col("n_shingles").alias("n"), F.col("alone").alias("u"), "typical", F.explode("entries").alias("entry")
+    )
     pivots = (
         index.groupBy("entry")
-        .agg(F.min(F.struct("class", "n")).alias("pivot"), F.count("*").alias("held"))
+        .agg(F.max(F.struct("typical", "class", "n", "u")).alias("pivot"), F.count("*").alias("held"))
         .where("held > 1")
-        .select("entry", F.col("pivot.class").alias("pivot"), F.col("pivot.n").alias("m"))
+        .select("entry", F.col("pivot.class").alias("pivot"), F.col("pivot.n").alias("m"), F.col("pivot.u").alias("v"))
     )
-    entries = index.join(pivots, "entry").checkpoint()
-    pairs = entries.where("class != pivot").where(alike[0] & alike[1])
-    links = _verified(pairs.select(F.col("pivot").alias("a"), F.col("class").alias("b")).distinct(), classes, percent)
-    links = links.checkpoint()
+    entries = index.drop("typical").join(pivots, "entry").where("class != pivot").checkpoint()
+    pairs = entries.where(_can_be_alike(percent)).select(F.col("pivot").alias("a"), F.col("class").alias("b"))
+    links = _verified(pairs.distinct(), classes, percent).checkpoint()
 
     # Entries whose classes, the pivot aside, are still in different components.
     parts = connected_components(links).toDF("class", "component")
     rest = (
-        entries.where("class != pivot")
-        .select("entry", "class", "n")
+        entries.select("entry", "class", "n", "u")
         .join(parts, "class", "left")
         .withColumn("component", F.coalesce("component", "class"))
+        # Two sets that each have more than this share of tokens to themselves cannot be alike.
+        .withColumn("shared", F.col("u") * (100 + percent) <= F.col("n") * (100 - percent))
+    )
+    groups = rest.groupBy("entry").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("shared").alias("any_shared")
+    )
+    rest = rest.join(groups.where("low < high and any_shared").select("entry"), "entry").checkpoint()
+    other = rest.toDF("entry", "other", "m", "v", "other_component", "other_shared")
+    pairs = (
+        rest.where("shared")
+        .join(other, "entry")
+        .where("component < other_component or (component > other_component and not other_shared)")
+        .where(_can_be_alike(percent))
     )
-    apart = rest.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = rest.join(apart.where("low < high").select("entry"), "entry").checkpoint()
-    other = rest.toDF("entry", "other", "m", "other_component")
-    pairs = rest.join(other, "entry").where("component < other_component").where(alike[0] & alike[1])
     more = _verified(pairs.select(F.col("class").alias("a"), F.col("other").alias("b")).distinct(), classes, percent)
     return links.union(more)
 
