@@ -16,6 +16,7 @@ from cartwise.functions.bands import DAY_ONE, day_to_date
 from cartwise.functions.numeric import ratio, round_half_even
 from cartwise.operators.ranking import exact_percentiles
 from cartwise.operators.rfm import MONEY, money_sum
+from cartwise.session import ensure_checkpoint_dir
 
 DESCRIBE_COLUMNS = ("column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
@@ -65,12 +66,13 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def describe_numeric(
-    df: DataFrame, cols: Sequence[str], scale: float = 1.0, digits: int | None = None
+    df: DataFrame, cols: Sequence[str], scale: float | None = None, digits: int | None = None
 ) -> DataFrame:
     """n, mean, sample std, min, interpolated quartiles and max of each column.
 
-    NULLs are skipped. ``scale`` is passed to the exact percentile search
-    (100 interpolates money in whole cents). With ``digits`` every statistic
+    NULLs are skipped; a column without any value has n 0 and no statistics.
+    ``scale`` turns values into whole units for exact sums and percentiles (100
+    for money in cents); without it they are used as they are. With ``digits`` every statistic
     except n is rounded half to even.
     """
     long = df.select(
@@ -83,15 +85,17 @@ def describe_numeric(
             )
         ).alias("x")
     ).select("x.column_name", "x.value").where(F.col("value").isNotNull())
-    # Every statistic comes from (value, count) rows: one pass over the input.
-    distinct = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_w"))
+    # Every statistic comes from stored (value, count) rows, so the input is read once.
+    ensure_checkpoint_dir(df.sparkSession)
+    distinct = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_w")).checkpoint()
     moments = _moments(distinct, scale)
     quartiles = exact_percentiles(
-        distinct, "value", (0.25, 0.5, 0.75), ["column_name"], scale, weight_col="_w"
+        distinct, "value", (0.25, 0.5, 0.75), ["column_name"], scale or 1.0, weight_col="_w"
     )
-    joined = moments.join(quartiles, "column_name").select(
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    joined = names.join(moments.join(quartiles, "column_name"), "column_name", "left").select(
         "column_name",
-        "n",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
         "min",
@@ -109,13 +113,29 @@ def describe_numeric(
     )
 
 
-def _moments(distinct: DataFrame, scale: float) -> DataFrame:
+def _plain_moments(distinct: DataFrame) -> DataFrame:
+    """n, mean, sample std, min and max per column, the deviation from the mean itself."""
+    sums = distinct.groupBy("column_name").agg(
+        F.sum("_w").alias("n"),
+        (F.sum(F.col("value") * F.col("_w")) / F.sum("_w")).alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    off = F.col("value") - F.col("mean")
+    spread = distinct.join(sums, "column_name").groupBy("column_name").agg(F.sum(off * off * F.col("_w")).alias("_s2"))
+    std = F.when(F.col("n") >= 2, F.sqrt(F.col("_s2") / (F.col("n") - 1)))
+    return sums.join(spread, "column_name").select("column_name", "n", "mean", std.alias("std"), "min", "max")
+
+
+def _moments(distinct: DataFrame, scale: float | None) -> DataFrame:
     """n, mean, sample std, min and max per column from (value, count) rows.
 
     Sums of value x count are taken over ``value * scale`` as exact integers
     (DECIMAL), so the mean and the sum of squares do not depend on how rows
     fall into partitions; the deviation is formed in double at the end.
     """
+    if scale is None:
+        return _plain_moments(distinct)
     units = F.round(F.col("value") * F.lit(scale)).cast("decimal(20,0)")
     sums = distinct.groupBy("column_name").agg(
         F.sum("_w").alias("n"),

@@ -49,9 +49,16 @@ def merge_demographic_batch(
 def demographics_upsert(
     spark: SparkSession, base_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Merge the landed demographic records into the current profile table."""
+    """Merge the landed demographic records into the current profile table.
+
+    Every run merges all records it finds as a new batch. The merge keeps the
+    latest record of a household, so records that were merged before change
+    nothing and those that have landed since are never missed.
+    """
     path = table_path or scratch_table_path(spark, "demographics_profile")
-    return merge_demographic_batch(spark, path, table(spark, base_dir, "demographics"), 0)
+    _, marker = VersionedTable(spark, path).latest()
+    batch_id = 0 if marker is None else marker["batch_id"] + 1
+    return merge_demographic_batch(spark, path, table(spark, base_dir, "demographics"), batch_id)
 
 
 INGEST_BASKET_LINES_SQL = """

@@ -10,6 +10,7 @@ from cartwise.operators.rfm import household_rfm_metrics
 from cartwise.operators.segments import revenue_pareto as pareto
 from cartwise.plans.common import lines, ratio_sql, round_sql, table
 from cartwise.plans.rfm import HOUSEHOLD_RFM_METRICS_SQL
+from cartwise.session import ensure_checkpoint_dir
 from cartwise.sources import read_tables
 
 DISCOUNT_COLUMNS = ("retail_disc", "coupon_disc", "coupon_match_disc")
@@ -88,7 +89,8 @@ def shopping_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of revenue held by the top 1, 5, 10, 20 and 50 percent of households."""
-    return pareto(household_rfm_metrics(lines(spark, base_dir)))
+    ensure_checkpoint_dir(spark)
+    return pareto(household_rfm_metrics(lines(spark, base_dir)).checkpoint())
 
 
 def _describe_sql(source: str, cols, digits=None, cents=True) -> str:

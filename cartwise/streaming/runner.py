@@ -15,13 +15,16 @@ from cartwise.sources.versioned import VersionedTable
 BatchMerge = Callable[[DataFrame, int, dict | None], tuple[DataFrame, dict]]
 
 
-def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Purchase lines as a stream of landed Parquet files, read with the declared schema."""
-    return (
-        spark.readStream.schema(BASKET_LINES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Purchase lines as a stream of landed Parquet files, read with the declared schema.
+
+    A batch takes all files that have landed unless ``max_files_per_trigger``
+    says otherwise, so the number of batches does not follow the number of files.
+    """
+    reader = spark.readStream.schema(BASKET_LINES)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def line_stream_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,12 +40,15 @@ def merging_batches(store: VersionedTable, merge: BatchMerge):
     """A ``foreachBatch`` handler that merges each new batch into ``store`` once.
 
     ``merge(batch, batch_id, marker)`` returns the table's next version and
-    the marker to commit with it; the marker always records ``batch_id``.
+    the marker to commit with it; the marker always records ``batch_id``. A batch
+    that was merged before a stop is read to its end all the same: Spark commits
+    the state behind a stream only for batches that are read.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _, marker = store.latest()
         if marker is not None and batch_id <= marker["batch_id"]:
+            batch.write.format("noop").mode("overwrite").save()
             return
         batch = batch.persist()
         try:

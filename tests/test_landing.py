@@ -99,3 +99,18 @@ def test_export_survives_csv_round_trip(spark, sf001, scratch):
     rows = written.count()
     again = demographics.write_segment_export(spark, sf001, out)
     assert again.count() == rows
+
+
+def test_a_second_upsert_takes_what_has_landed_since(spark, tmp_path):
+    # made-up profile records: one newer, one older and one of a new household land after the first run
+    def record(household, income, day):
+        return (household, "35-44", "M", income, "Owner", "label", "2", "0", T0 + dt.timedelta(days=day))
+
+    first = [record(1, "50-74K", 5), record(2, "15-24K", 5)]
+    later = [record(1, "75-99K", 6), record(2, "250K+", 1), record(3, "35-49K", 1)]
+    base, profile = str(tmp_path / "in"), str(tmp_path / "profile")
+    for rows in (first, later):
+        landed = spark.createDataFrame(rows, DEMOGRAPHICS)
+        landed.write.mode("append").parquet(f"{base}/demographics.parquet")
+        result = ingest.demographics_upsert(spark, base, profile)
+    assert {r["household_key"]: r["income_desc"] for r in result.collect()} == {1: "75-99K", 2: "15-24K", 3: "35-49K"}

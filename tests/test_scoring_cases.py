@@ -126,6 +126,14 @@ def test_interpolated_quartiles(spark):
     assert row["min"] == 1.0 and row["max"] == 4.0
 
 
+def test_fractions_and_columns_without_values(spark):
+    df = spark.createDataFrame([(0.40, None), (0.30, None), (1.20, None)], "x double, y double")
+    rows = {r["column_name"]: r for r in describe_numeric(df, ["x", "y"]).collect()}
+    assert abs(rows["x"]["mean"] - 1.9 / 3) < 1e-12
+    assert abs(rows["x"]["std"] - 0.4932882862) < 1e-9
+    assert rows["y"]["n"] == 0 and rows["y"]["mean"] is None
+
+
 @settings(max_examples=8, deadline=None)
 @given(
     values=st.lists(st.integers(min_value=0, max_value=6), min_size=1, max_size=60),

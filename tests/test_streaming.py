@@ -47,7 +47,7 @@ def _stream_dir(tmp_path, files):
 
 def _metrics_run(spark, incoming, table):
     store, handler = household_metrics.household_metrics_handler(spark, table)
-    source = household_metrics.household_metrics_stream(line_stream(spark, incoming))
+    source = household_metrics.household_metrics_stream(line_stream(spark, incoming, 1))
     run_to_end(source, handler, f"{table}/_stream")
     return store, handler
 
@@ -79,7 +79,7 @@ def test_daily_revenue_over_batches(spark, landed, tmp_path):
     base, files = landed
     table = str(tmp_path / "daily")
     store, handler = daily_revenue.daily_revenue_handler(spark, table)
-    source = daily_revenue.daily_revenue_stream(line_stream(spark, _stream_dir(tmp_path, files)))
+    source = daily_revenue.daily_revenue_stream(line_stream(spark, _stream_dir(tmp_path, files), 1))
     run_to_end(source, handler, f"{table}/_stream")
     assert store.latest()[0] == 3
     assert_same(store.read(), duck(base), plans.STREAMING_DAILY_REVENUE_SQL)
@@ -94,7 +94,7 @@ def test_campaign_flags_over_batches(spark, landed, tmp_path):
     store, handler = campaign_response.campaign_response_handler(
         spark, table, read_table(spark, base, "assignments"), read_table(spark, base, "campaigns")
     )
-    run_to_end(line_stream(spark, _stream_dir(tmp_path, files)), handler, f"{table}/_stream")
+    run_to_end(line_stream(spark, _stream_dir(tmp_path, files), 1), handler, f"{table}/_stream")
     assert_same(store.read(), duck(base), campaigns.CAMPAIGN_RESPONSE_FLAGS_SQL)
 
 
@@ -102,7 +102,32 @@ def test_segment_sizes_over_batches(spark, landed, tmp_path):
     base, files = landed
     table = str(tmp_path / "sizes")
     store, handler = segment_sizes.segment_sizes_handler(spark, table)
-    source = household_metrics.household_metrics_stream(line_stream(spark, _stream_dir(tmp_path, files)))
+    source = household_metrics.household_metrics_stream(line_stream(spark, _stream_dir(tmp_path, files), 1))
     run_to_end(source, handler, f"{table}/_stream")
     assert store.latest()[0] == 3
     assert_same(store.read(), duck(base), segments.SEGMENT_SIZES_SQL)
+
+
+@pytest.mark.parametrize(
+    "handler_of, stream_of, sql",
+    [
+        (household_metrics.household_metrics_handler, household_metrics.household_metrics_stream,
+         plans.STREAMING_HOUSEHOLD_METRICS_SQL),
+        (segment_sizes.segment_sizes_handler, household_metrics.household_metrics_stream, segments.SEGMENT_SIZES_SQL),
+    ],
+)
+def test_restart_after_a_stop_between_table_commit_and_batch_record(
+    spark, landed, tmp_path, handler_of, stream_of, sql
+):
+    base, files = landed
+    table = str(tmp_path / "table")
+    incoming = _stream_dir(tmp_path, files)
+    store, handler = handler_of(spark, table)
+    run_to_end(stream_of(line_stream(spark, incoming, 1)), handler, f"{table}/_stream")
+    # what a stop leaves behind: the table has the last batch, the stream's own record does not
+    for name in ("2", ".2.crc"):
+        (tmp_path / "table/_stream/commits" / name).unlink(missing_ok=True)
+    store, handler = handler_of(spark, table)
+    run_to_end(stream_of(line_stream(spark, incoming, 1)), handler, f"{table}/_stream")
+    assert store.latest()[0] == 3
+    assert_same(store.read(), duck(base), sql)
