@@ -79,23 +79,26 @@ def index_entries(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets are similar enough."""
+    """Distance (1 less the similarity) of the pairs (a, b) of classes, and whether they are alike enough."""
 
-    def similar(batches):
+    def compare(batches):
         for batch in batches:
-            keep = []
+            distances, alike = [], []
             for one, two in zip(batch["one"], batch["two"]):
                 one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
                 both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                every = len(one) + len(two) - both
+                distances.append(1 - both / every)
+                alike.append(100 * both >= percent * every)
+            columns = [batch["a"], batch["b"], pa.array(distances, pa.float64()), pa.array(alike, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "distance", "alike"])
 
     ends = classes.select("class", "tokens")
     return (
         pairs.join(ends.toDF("a", "one"), "a")
         .join(ends.toDF("b", "two"), "b")
         .select("a", "b", "one", "two")
-        .mapInArrow(similar, "a long, b long")
+        .mapInArrow(compare, "a long, b long, distance double, alike boolean")
     )
 
 
@@ -192,12 +195,15 @@ def _class_links(classes: DataFrame, percent: int) -> DataFrame:
     )
     entries = index.drop("typical").join(pivots, "entry").where("class != pivot").checkpoint()
     pairs = entries.where(_can_be_alike(percent)).select(F.col("pivot").alias("a"), F.col("class").alias("b"))
-    links = _verified(pairs.distinct(), classes, percent).checkpoint()
+    compared = _verified(pairs.distinct(), classes, percent).checkpoint()
+    links = compared.where("alike").select("a", "b")
 
     # Entries whose classes, the pivot aside, are still in different components.
     parts = connected_components(links).toDF("class", "component")
+    known = compared.select(F.col("a").alias("pivot"), F.col("b").alias("class"), "distance")
     rest = (
-        entries.select("entry", "class", "n", "u")
+        entries.join(known, ["pivot", "class"], "left")
+        .select("entry", "class", "n", "u", "distance")
         .join(parts, "class", "left")
         .withColumn("component", F.coalesce("component", "class"))
         # Two sets that each have more than this share of tokens to themselves cannot be alike.
@@ -207,15 +213,20 @@ def _class_links(classes: DataFrame, percent: int) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"), F.max("shared").alias("any_shared")
     )
     rest = rest.join(groups.where("low < high and any_shared").select("entry"), "entry").checkpoint()
-    other = rest.toDF("entry", "other", "m", "v", "other_component", "other_shared")
+    rest = rest.select("entry", "class", "n", "u", "distance", "component", "shared")
+    other = rest.toDF("entry", "other", "m", "v", "other_distance", "other_component", "other_shared")
+    # Distances keep the triangle inequality, so two sets are at least as far apart as their distances
+    # from the entry's pivot differ.
+    apart = F.coalesce(F.abs(F.col("distance") - F.col("other_distance")), F.lit(0.0))
     pairs = (
         rest.where("shared")
         .join(other, "entry")
         .where("component < other_component or (component > other_component and not other_shared)")
         .where(_can_be_alike(percent))
+        .where(apart <= 1 - percent / 100 + 1e-9)
     )
     more = _verified(pairs.select(F.col("class").alias("a"), F.col("other").alias("b")).distinct(), classes, percent)
-    return links.union(more)
+    return links.union(more.where("alike").select("a", "b"))
 
 
 def near_duplicates_by_document(spark: SparkSession, base_dir: str) -> DataFrame:
