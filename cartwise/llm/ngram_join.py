@@ -13,11 +13,14 @@ one class. Within an index entry every class is first compared with the entry's
 most typical class alone, the one whose tokens are the most frequent: the text
 that the others were copied from, if it is there. What that links is one
 component, and only classes of an entry that are still apart are compared with
-each other.
+each other. Bitmaps of their tokens tell which of those pairs differ too much
+before any of them is made.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +34,13 @@ from cartwise.session import ensure_checkpoint_dir
 #: Tokens in 2 to the power of this many documents, or more, are indexed in pairs.
 FREQUENT = 7
 
-SETS = "doc_id long, n_shingles long, class long, alone long, typical double, entries array<long>, tokens binary"
+#: 64-bit words in the bitmap of a set. Larger sets fill it up; then it rules out fewer pairs, never a wrong one.
+BITMAP_WORDS = 32
+
+SETS = (
+    "doc_id long, n_shingles long, class long, alone long, typical double, entries array<long>, "
+    "bitmap array<long>, tokens binary"
+)
 
 
 def token_sets(texts: pa.Table, size: int) -> list[np.ndarray]:
@@ -78,6 +87,13 @@ def index_entries(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np
     return np.unique(np.concatenate(found))
 
 
+def token_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Bitmap with one bit set for each token; several tokens may share a bit."""
+    bits = np.zeros(64 * BITMAP_WORDS, bool)
+    bits[tokens % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Distance (1 less the similarity) of the pairs (a, b) of classes, and whether they are alike enough."""
 
@@ -136,7 +152,7 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
         every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
         hit, at = sk.find(sk.short(every, bits), known)
         frequency = np.where(hit, frequencies[at] if len(known) else 0, 0)
-        classes, alone, typical, entries, tokens, seen = [], [], [], [], [], set()
+        classes, alone, typical, entries, bitmaps, tokens, seen = [], [], [], [], [], [], set()
         for own, often in zip(sets, np.split(frequency, np.cumsum(lengths)[:-1])):
             name = int(ta.mixed(np.add.reduce(ta.mixed(own + np.uint64(1)), keepdims=True)).view(np.int64)[0])
             found = index_entries(own, often, percent) if len(own) and name not in seen else own[:0]
@@ -144,6 +160,7 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
             alone.append(int(np.count_nonzero(often == 0)))
             typical.append(float(often.mean()) if len(own) else None)
             entries.append(found.view(np.int64) if len(found) else None)
+            bitmaps.append(token_bitmap(own[often > 0]) if len(found) else None)
             tokens.append(own.tobytes() if len(found) else None)
             seen.add(name)
         return pa.table(
@@ -154,6 +171,7 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
                 "alone": pa.array(alone, pa.int64()),
                 "typical": pa.array(typical, pa.float64()),
                 "entries": pa.array(entries, pa.list_(pa.int64())),
+                "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
                 "tokens": pa.array(tokens, pa.binary()),
             }
         )
@@ -176,9 +194,19 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     )
 
 
-def _can_be_alike(percent: int) -> Column:
-    """Bound on the similarity of sets of n and m tokens, u and v of which no other document has."""
-    n, m, u, v = (F.col(x) for x in "nmuv")
+def _missing(bitmap: str, other: str) -> Column:
+    """Bits of one bitmap that the other lacks: as many tokens, at least, are in the first set alone."""
+    words = (F.bit_count(F.col(bitmap)[k].bitwiseAND(F.bitwise_not(F.col(other)[k]))) for k in range(BITMAP_WORDS))
+    return reduce(Column.__add__, words)
+
+
+def _can_be_alike(percent: int, u: Column | None = None, v: Column | None = None) -> Column:
+    """Bound on the similarity of sets of n and m tokens, at least u and v of which the other set lacks.
+
+    Left out, u and v are the columns of that name: tokens that no other document has.
+    """
+    n, m = F.col("n"), F.col("m")
+    u, v = F.col("u") if u is None else u, F.col("v") if v is None else v
     return F.least(n - u, m - v) * 100 >= F.greatest(n + v, m + u) * percent
 
 
@@ -213,8 +241,12 @@ def _class_links(classes: DataFrame, percent: int) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"), F.max("shared").alias("any_shared")
     )
     rest = rest.join(groups.where("low < high and any_shared").select("entry"), "entry").checkpoint()
-    rest = rest.select("entry", "class", "n", "u", "distance", "component", "shared")
-    other = rest.toDF("entry", "other", "m", "v", "other_distance", "other_component", "other_shared")
+    rest = rest.select("entry", "class", "n", "u", "distance", "component", "shared").join(
+        classes.select("class", "bitmap"), "class"
+    )
+    other = rest.select("entry", "class", "n", "u", "distance", "component", "shared", "bitmap").toDF(
+        "entry", "other", "m", "v", "other_distance", "other_component", "other_shared", "other_bitmap"
+    )
     # Distances keep the triangle inequality, so two sets are at least as far apart as their distances
     # from the entry's pivot differ.
     apart = F.coalesce(F.abs(F.col("distance") - F.col("other_distance")), F.lit(0.0))
@@ -224,6 +256,13 @@ def _class_links(classes: DataFrame, percent: int) -> DataFrame:
         .where("component < other_component or (component > other_component and not other_shared)")
         .where(_can_be_alike(percent))
         .where(apart <= 1 - percent / 100 + 1e-9)
+        .where(
+            _can_be_alike(
+                percent,
+                F.col("u") + _missing("bitmap", "other_bitmap"),
+                F.col("v") + _missing("other_bitmap", "bitmap"),
+            )
+        )
     )
     more = _verified(pairs.select(F.col("class").alias("a"), F.col("other").alias("b")).distinct(), classes, percent)
     return links.union(more.where("alike").select("a", "b"))

@@ -98,6 +98,29 @@ def test_near_duplicates(docs, rows):
     }
 
 
+def test_family_around_the_similarity_asked_for(spark):
+    # Made-up texts: copies of one text with words replaced, most of them just similar enough or just not.
+    draw = random.Random(5)
+    base = [f"w{k}" for k in range(104)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for _ in range(draw.randint(1, 5)):
+            words[draw.choice((10, 30, 50, 70, 90)) + draw.randint(0, 1)] = f"new{draw.randint(0, 40)}"
+        texts.append(words)
+    sets = [{tuple(words[i : i + 5]) for i in range(100)} for words in texts]
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    got = {row["doc_id"]: row["component_id"] for row in ngram_join.near_duplicate_components(docs).collect()}
+    assert len(set(component)) > 1
+    assert got == dict(enumerate(component))
+
+
 def test_benchmark_hits(spark, docs, rows):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [(7, rows[0][1]), (10, rows[25][1].upper()), (None, "one two"), (3, None), (3, "...")]
