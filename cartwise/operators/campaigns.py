@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import ratio, round_half_even
-from cartwise.operators.dims import broadcast_if_small
 
 
 def daily_lines(lines: DataFrame) -> DataFrame:
@@ -32,10 +31,16 @@ def campaign_windows(assignments: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     Assignments of campaigns missing from the catalogue keep NULL windows.
     """
-    windows = broadcast_if_small(campaigns.select("campaign", "start_day", "end_day"))
+    windows = campaigns.select("campaign", "start_day", "end_day")
     return assignments.where(F.col("household_key").isNotNull()).join(windows, "campaign", "left")
 
 
+def campaign_days(campaigns: DataFrame) -> DataFrame:
+    """(campaign, day): every day of every campaign's window, to join on the day itself."""
+    windows = campaigns.where(F.col("start_day") <= F.col("end_day"))
+    return windows.select("campaign", F.explode(F.sequence("start_day", "end_day")).alias("day"))
+
+
 def _in_window(windows: DataFrame, days: DataFrame) -> DataFrame:
     w, d = windows.alias("w"), days.alias("d")
     return w.join(
@@ -96,7 +101,7 @@ def campaign_response_flags(
     """
     pairs = assignment_pairs(assignments)
     windows = pairs.join(
-        broadcast_if_small(campaigns.select("campaign", "start_day", "end_day")), "campaign"
+        campaigns.select("campaign", "start_day", "end_day"), "campaign"
     )
     days = lines.where(F.col("household_key").isNotNull()).select("household_key", "day").distinct()
     w, d = windows.alias("w"), days.alias("d")
@@ -168,7 +173,7 @@ def campaign_type_reach(assignments: DataFrame, campaigns: DataFrame) -> DataFra
         assignments.where(F.col("household_key").isNotNull())
         .select("household_key", "campaign")
         .distinct()
-        .join(broadcast_if_small(campaigns.select("campaign", "description")), "campaign")
+        .join(campaigns.select("campaign", "description"), "campaign")
     )
     return pairs.groupBy("description").agg(
         F.count_distinct("campaign").alias("campaigns"),
@@ -196,7 +201,7 @@ def response_by_segment_and_type(
     flags: DataFrame, campaigns: DataFrame, scores: DataFrame
 ) -> DataFrame:
     typed = flags.drop("description").join(
-        broadcast_if_small(campaigns.select("campaign", "description")), "campaign"
+        campaigns.select("campaign", "description"), "campaign"
     )
     return (
         typed.join(scores.select("household_key", "segment"), "household_key")
@@ -214,17 +219,14 @@ def targeted_vs_untargeted_response(
     """Per campaign: share of targeted and of untargeted scored households that
     shopped inside the window, and the gap between the two rates.
 
-    Activity is found by matching distinct (household, day) rows against the
-    catalogue's windows; the catalogue is broadcast only after its size is
-    checked, so the range match streams the households' days past it.
+    Activity is found by joining distinct (household, day) rows with the days of
+    each campaign.
     """
     population = scores.select("household_key")
-    cat = campaigns.select("campaign", "start_day", "end_day")
     days = lines.where(F.col("household_key").isNotNull()).select("household_key", "day").distinct()
-    d, c = days.alias("d"), broadcast_if_small(cat).alias("c")
     active = (
-        d.join(c, F.col("d.day").between(F.col("c.start_day"), F.col("c.end_day")))
-        .select(F.col("d.household_key").alias("household_key"), F.col("c.campaign").alias("campaign"))
+        days.join(campaign_days(campaigns), "day")
+        .select("household_key", "campaign")
         .distinct()
         .join(population, "household_key")
         .withColumn("_active", F.lit(1))
@@ -266,22 +268,14 @@ def unreached_at_risk_households(scores: DataFrame, assignments: DataFrame) -> D
 
 
 def campaign_window_overlaps(campaigns: DataFrame) -> DataFrame:
-    """Pairs of catalogue campaigns whose inclusive windows share a day."""
-    a, b = campaigns.alias("a"), campaigns.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.campaign") < F.col("b.campaign"))
-        & (F.col("a.start_day") <= F.col("b.end_day"))
-        & (F.col("b.start_day") <= F.col("a.end_day")),
-    )
-    return pairs.select(
-        F.col("a.campaign").alias("campaign_a"),
-        F.col("b.campaign").alias("campaign_b"),
-        (
-            F.least(F.col("a.end_day"), F.col("b.end_day"))
-            - F.greatest(F.col("a.start_day"), F.col("b.start_day"))
-            + 1
-        ).cast("int").alias("overlap_days"),
+    """Pairs of catalogue campaigns whose inclusive windows share a day, and how many days they share."""
+    days = campaign_days(campaigns)
+    return (
+        days.toDF("campaign_a", "day")
+        .join(days.toDF("campaign_b", "day"), "day")
+        .where("campaign_a < campaign_b")
+        .groupBy("campaign_a", "campaign_b")
+        .agg(F.count(F.lit(1)).cast("int").alias("overlap_days"))
     )
 
 
@@ -316,3 +310,65 @@ def response_by_segment(flags: DataFrame, scores: DataFrame) -> DataFrame:
 def targeted_by_segment(flags: DataFrame, scores: DataFrame) -> DataFrame:
     """Distinct households of each segment that some campaign targeted."""
     return campaign_response_by_segment(flags, scores).select("segment", "targeted_households")
+
+
+def campaign_control_test(lines: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Spend and activity of contacted households against each campaign's held-out control group.
+
+    A household's window runs from its contact day, or the campaign's start, to
+    the campaign's end. The uplift comes with its 95 % interval. Lines are summed
+    per household and day first, so a heavy household joins a row a day.
+    """
+    daily = (
+        lines.where(F.col("household_key").isNotNull())
+        .groupBy("household_key", "day")
+        .agg(F.sum(F.when(F.col("sales_value") > 0, F.col("sales_value"))).alias("spend"))
+    )
+    picked = (
+        contacts.where(F.col("household_key").isNotNull())
+        .groupBy("household_key", "campaign")
+        .agg(F.min(F.struct("held_out", "contact_day")).alias("c"))
+        .join(campaigns.select("campaign", "start_day", "end_day"), "campaign")
+        .select(
+            "household_key",
+            "campaign",
+            F.col("c.held_out").alias("held_out"),
+            F.coalesce("c.contact_day", "start_day").alias("first_day"),
+            "end_day",
+        )
+    )
+    p, d = picked.alias("p"), daily.alias("d")
+    shopped = (
+        p.join(
+            d,
+            (F.col("p.household_key") == F.col("d.household_key"))
+            & F.col("d.day").between(F.col("p.first_day"), F.col("p.end_day")),
+            "left",
+        )
+        .groupBy("p.campaign", "p.household_key", "p.held_out")
+        .agg(F.coalesce(F.sum("d.spend"), F.lit(0)).alias("spend"), F.count("d.day").alias("days"))
+    )
+    measures = []
+    for group, held_out in (("contacted", False), ("control", True)):
+        mine = F.col("held_out") == held_out
+        spend = F.when(mine, F.col("spend").cast("double"))
+        measures += [
+            F.count_if(mine).alias(f"{group}_households"),
+            F.avg(F.when(mine, (F.col("days") > 0).cast("double"))).alias(f"{group}_rate"),
+            ratio(F.sum(F.when(mine, F.col("spend"))), F.count_if(mine)).alias(f"{group}_spend"),
+            (F.var_samp(spend) / F.count(spend)).alias(f"{group}_error"),
+        ]
+    per = shopped.groupBy("campaign").agg(*measures)
+    uplift = F.col("contacted_spend") - F.col("control_spend")
+    margin = 1.96 * F.sqrt(F.col("contacted_error") + F.col("control_error"))
+    return campaigns.select("campaign").join(per, "campaign", "left").select(
+        "campaign",
+        *[F.coalesce(F.col(f"{g}_households"), F.lit(0)).alias(f"{g}_households") for g in ("contacted", "control")],
+        "contacted_rate",
+        "control_rate",
+        "contacted_spend",
+        "control_spend",
+        uplift.alias("spend_uplift"),
+        (uplift - margin).alias("uplift_low"),
+        (uplift + margin).alias("uplift_high"),
+    )

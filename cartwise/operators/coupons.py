@@ -6,7 +6,7 @@ they meet the household table, so the join moves one row per household.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import ratio, round_half_even
@@ -115,12 +115,11 @@ def redemption_lag_by_type(redemptions: DataFrame, campaigns: DataFrame) -> Data
     Redemptions with a coupon and a catalogue campaign count, repeats
     included; the median is exact and interpolated.
     """
-    from cartwise.operators.dims import broadcast_if_small
     from cartwise.operators.ranking import exact_percentiles
 
     lags = (
         redemptions.where(F.col("coupon_upc").isNotNull() & F.col("campaign").isNotNull())
-        .join(broadcast_if_small(campaigns.select("campaign", "description", "start_day")), "campaign")
+        .join(campaigns.select("campaign", "description", "start_day"), "campaign")
         .select("description", (F.col("day") - F.col("start_day")).cast("double").alias("lag_days"))
     )
     summary = lags.groupBy("description").agg(
@@ -136,3 +135,52 @@ def redemption_lag_by_type(redemptions: DataFrame, campaigns: DataFrame) -> Data
         "description", "redemptions", "mean_lag_days", "median_lag_days", "min_lag_days",
         "max_lag_days",
     )
+
+
+def coupon_habit_spend(
+    lines: DataFrame, redemptions: DataFrame, coupons: DataFrame, coupon_products: DataFrame, scores: DataFrame
+) -> DataFrame:
+    """Redeemed coupon value per segment, and how much of it went to products the household bought before.
+
+    A household's first purchase day of each product settles every redemption,
+    so no redemption is matched with single purchase lines.
+    """
+    values = coupons.groupBy("coupon_upc").agg(F.max("face_value").alias("face_value"))
+    redeemed = redemptions.groupBy("household_key", "coupon_upc", "day").agg(F.count(F.lit(1)).alias("times"))
+    redeemed = redeemed.join(values, "coupon_upc")
+    first_bought = (
+        lines.where(F.col("household_key").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("household_key", "product_id")
+        .agg(F.min("day").alias("first_day"))
+    )
+    listed = coupon_products.select("coupon_upc", "product_id").distinct()
+    known = (
+        redeemed.select("household_key", "coupon_upc")
+        .distinct()
+        .join(listed, "coupon_upc")
+        .join(first_bought, ["household_key", "product_id"])
+        .groupBy("household_key", "coupon_upc")
+        .agg(F.min("first_day").alias("first_day"))
+    )
+    value = F.col("times") * F.col("face_value")
+    members = scores.select("household_key", "segment")
+    per = (
+        members.join(redeemed.join(known, ["household_key", "coupon_upc"], "left"), "household_key", "left")
+        .groupBy("segment")
+        .agg(
+            F.coalesce(F.sum("times"), F.lit(0)).alias("redemptions"),
+            F.coalesce(F.sum(value), F.lit(0)).cast("decimal(18,2)").alias("redeemed_value"),
+            F.coalesce(F.sum(F.when(F.col("first_day") < F.col("day"), value)), F.lit(0))
+            .cast("decimal(18,2)")
+            .alias("habit_value"),
+        )
+    )
+    total = F.sum("redeemed_value").over(Window.partitionBy())  # one row a segment
+    return per.select(
+        "segment",
+        "redemptions",
+        "redeemed_value",
+        ratio("redeemed_value", total).alias("value_share"),
+        "habit_value",
+        ratio("habit_value", "redeemed_value").alias("habit_share"),
+    )

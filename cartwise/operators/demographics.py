@@ -7,6 +7,7 @@ map-side, rather than a sort of every household's records.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.bands import DEMOGRAPHIC_ATTRIBUTES, HOUSEHOLD_SIZES, INCOME_BANDS
 from cartwise.functions.numeric import ratio
+from cartwise.functions.segments import SEGMENT_NAMES
 from cartwise.operators.rfm import SCORE_COLUMNS, money_sum
 
 PROFILE_COLUMNS = (
@@ -116,6 +118,34 @@ def segment_mix(known: DataFrame, dimension: str, col: str, bands: Sequence[str]
     )
 
 
+def segment_mix_matrix(export: DataFrame, segments: Sequence[str] = SEGMENT_NAMES) -> DataFrame:
+    """The segment mix in wide form: one row per band, one column with the share of each segment.
+
+    Both dimensions are counted in one aggregation. All shares of a band without
+    known rows are NULL.
+    """
+    bands = _band_table(export.sparkSession, "income", INCOME_BANDS).union(
+        _band_table(export.sparkSession, "household_size", HOUSEHOLD_SIZES)
+    )
+    columns = {name: re.sub(r"\W+", "_", name.lower()) for name in segments}
+    stacked = known_demographics(export).select(
+        "segment",
+        F.inline(
+            F.array(
+                F.struct(F.lit("income").alias("dimension"), F.col("income_desc").alias("band")),
+                F.struct(F.lit("household_size").alias("dimension"), F.col("household_size_desc").alias("band")),
+            )
+        ),
+    )
+    counts = stacked.groupBy("dimension", "band").agg(
+        F.count(F.lit(1)).alias("known"),
+        *[F.count_if(F.col("segment") == name).alias(column) for name, column in columns.items()],
+    )
+    return bands.join(counts, ["dimension", "band"], "left").select(
+        "dimension", "band", "band_order", *[ratio(column, "known").alias(column) for column in columns.values()]
+    )
+
+
 def segment_demographics(
     export: DataFrame, attributes: Sequence[str] = DEMOGRAPHIC_ATTRIBUTES
 ) -> DataFrame:

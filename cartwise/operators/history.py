@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.bands import DAY_ONE, day_to_date
 from cartwise.functions.numeric import ratio
 from cartwise.operators.rfm import rfm_scores_at_cutoffs
+from cartwise.session import ensure_checkpoint_dir
 
 # Every 30th day up to 690, then the last day.
 MONTHLY_CUTOFFS: tuple[int, ...] = (*range(30, 691, 30), 711)
@@ -128,3 +130,60 @@ def segment_retention(snapshot: DataFrame, lines: DataFrame, cutoff: int, horizo
         F.count(F.lit(1)).alias("households"),
         F.count("_back").alias("retained"),
     ).withColumn("retention_rate", ratio("retained", "households"))
+
+
+def cohort_retention(lines: DataFrame, origin=DAY_ONE) -> DataFrame:
+    """Households of each starting month that shop in every later month.
+
+    Lines shrink to one row per household and month before anything is
+    counted, and the monthly counts are kept, so the lines are read once.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    months = (
+        lines.where(F.col("household_key").isNotNull() & F.col("day").isNotNull())
+        .select("household_key", F.trunc(day_to_date("day", origin), "month").alias("month"))
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("household_key"))
+    active = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("active_households"))
+        .checkpoint()
+    )
+    last = active.agg(F.max("month").alias("last"))
+    starts = active.where("month = cohort_month").select("cohort_month", F.col("active_households").alias("households"))
+    grid = starts.crossJoin(F.broadcast(last)).select(
+        "cohort_month", "households", F.explode(F.expr("sequence(cohort_month, last, interval 1 month)")).alias("month")
+    )
+    seen = F.coalesce(F.col("active_households"), F.lit(0))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "households",
+        seen.alias("active_households"),
+        ratio(seen, "households").alias("retention"),
+    )
+
+
+def store_churn(lines: DataFrame, days: int = 90) -> DataFrame:
+    """Share of each store's households without any purchase in the last ``days`` days.
+
+    A household's last day counts purchases at every store, so one that only
+    moved to another store has not churned.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    visits = lines.groupBy("household_key", "store_id").agg(F.max("day").alias("last_day")).checkpoint()
+    cutoff = visits.agg((F.max("last_day") - days).alias("cutoff"))
+    known = visits.where(F.col("household_key").isNotNull())
+    last = known.groupBy("household_key").agg(F.max("last_day").alias("last_day"))
+    churned = last.crossJoin(F.broadcast(cutoff)).select(
+        "household_key", F.coalesce(F.col("last_day") <= F.col("cutoff"), F.lit(True)).alias("churned")
+    )
+    return (
+        known.where(F.col("store_id").isNotNull())
+        .join(churned, "household_key")
+        .groupBy("store_id")
+        .agg(F.count(F.lit(1)).alias("households"), F.count_if("churned").alias("churned_households"))
+        .withColumn("churn_share", ratio("churned_households", "households"))
+    )

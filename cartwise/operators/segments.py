@@ -206,16 +206,21 @@ def headline_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-def _basket_rows_of_scored(lines: DataFrame, scores: DataFrame, period: str | None) -> DataFrame:
-    """Lines reduced to (household, [period,] basket) with positive revenue,
-    joined to the household's segment."""
-    keys = ["household_key", *([period] if period else []), "basket_id"]
+def _basket_rows_of_scored(lines: DataFrame, scores: DataFrame, period: str, spread: int = 16) -> DataFrame:
+    """Revenue of each household, period and basket, with the household's segment.
+
+    The baskets of one household are dealt over ``spread`` parts, each of which
+    meets its own copy of the household's row, so a card that many people share
+    does not land in one task.
+    """
     reduced = (
         lines.where(F.col("household_key").isNotNull())
-        .groupBy(*keys)
+        .groupBy("household_key", period, "basket_id")
         .agg(F.sum(positive_sales()).alias("revenue"))
+        .withColumn("part", F.pmod(F.xxhash64("basket_id"), F.lit(spread)))
     )
-    return reduced.join(_segments_of(scores), "household_key")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("part")
+    return reduced.join(_segments_of(scores).select("*", parts), ["household_key", "part"])
 
 
 def monthly_revenue(lines: DataFrame, scores: DataFrame, origin=None) -> DataFrame:

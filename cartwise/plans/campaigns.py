@@ -233,3 +233,34 @@ RESPONSE_BY_SEGMENT_SQL = (
 TARGETED_BY_SEGMENT_SQL = (
     f"SELECT segment, targeted_households FROM ({CAMPAIGN_RESPONSE_BY_SEGMENT_SQL})"
 )
+
+
+def campaign_control_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each campaign added: contacted households against its held-out control group."""
+    return ops.campaign_control_test(
+        lines(spark, base_dir), table(spark, base_dir, "campaigns"), table(spark, base_dir, "campaign_contacts")
+    )
+
+
+CAMPAIGN_CONTROL_TEST_SQL = """
+WITH p AS (
+    SELECT DISTINCT ON (household_key, campaign) household_key, campaign, held_out,
+           coalesce(contact_day, start_day) AS first_day, end_day
+    FROM campaign_contacts JOIN campaigns USING (campaign)
+),
+s AS (
+    SELECT p.campaign, p.household_key, held_out, CAST(count(l.day) > 0 AS INTEGER) AS active,
+           CAST(coalesce(sum(sales_value) FILTER (WHERE sales_value > 0), 0) AS DOUBLE) AS spend
+    FROM p LEFT JOIN basket_lines l ON l.household_key = p.household_key AND l.day BETWEEN first_day AND end_day
+    GROUP BY ALL
+),
+g AS (
+    SELECT campaign, count(*) FILTER (WHERE NOT held_out) AS n1, count(*) FILTER (WHERE held_out) AS n0,
+           avg(active) FILTER (WHERE NOT held_out) AS r1, avg(active) FILTER (WHERE held_out) AS r0,
+           avg(spend) FILTER (WHERE NOT held_out) AS s1, avg(spend) FILTER (WHERE held_out) AS s0,
+           var_samp(spend) FILTER (WHERE NOT held_out) AS v1, var_samp(spend) FILTER (WHERE held_out) AS v0
+    FROM s GROUP BY campaign
+)
+SELECT campaign, coalesce(n1, 0), coalesce(n0, 0), r1, r0, s1, s0, s1 - s0,
+       s1 - s0 - 1.96 * sqrt(v1 / n1 + v0 / n0), s1 - s0 + 1.96 * sqrt(v1 / n1 + v0 / n0)
+FROM campaigns LEFT JOIN g USING (campaign)"""

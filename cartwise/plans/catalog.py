@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.plans import (
+    baskets,
     campaigns,
     coupons,
+    dashboard,
     demographics,
     history,
     ingest,
@@ -22,7 +24,7 @@ from cartwise.plans import (
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (rfm, segments, profiling, campaigns, coupons, demographics, history, ingest, models,
-            streaming)
+            streaming, baskets, dashboard)
 
 
 def jobs() -> dict[str, Job]:

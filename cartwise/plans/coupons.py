@@ -120,3 +120,30 @@ SELECT description, count(*) AS redemptions, avg(lag_days) AS mean_lag_days,
        quantile_cont(lag_days, 0.5) AS median_lag_days,
        CAST(min(lag_days) AS INTEGER) AS min_lag_days, CAST(max(lag_days) AS INTEGER) AS max_lag_days
 FROM l GROUP BY description"""
+
+
+def coupon_habit_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much redeemed coupon value goes to households that already bought the product, by segment."""
+    return ops.coupon_habit_spend(
+        *(table(spark, base_dir, name) for name in ("basket_lines", "redemptions", "coupons", "coupon_products")),
+        scores(spark, base_dir),
+    )
+
+
+COUPON_HABIT_SPEND_SQL = f"""
+WITH scores AS ({HOUSEHOLD_RFM_SCORES_SQL}),
+r AS (
+    SELECT segment, face_value, EXISTS (
+        SELECT 1 FROM coupon_products p JOIN basket_lines l USING (product_id)
+        WHERE p.coupon_upc = r.coupon_upc AND l.household_key = r.household_key AND l.day < r.day) AS habit
+    FROM redemptions r JOIN coupons USING (coupon_upc) JOIN scores USING (household_key)
+),
+g AS (
+    SELECT s.segment, (SELECT count(*) FROM r WHERE r.segment = s.segment) AS redemptions,
+           (SELECT coalesce(sum(face_value), 0) FROM r WHERE r.segment = s.segment) AS value,
+           (SELECT coalesce(sum(face_value), 0) FROM r WHERE r.segment = s.segment AND habit) AS habit_value
+    FROM (SELECT DISTINCT segment FROM scores) s
+)
+SELECT segment, redemptions, value, {ratio_sql("value", "sum(value) OVER ()")}, habit_value,
+       {ratio_sql("habit_value", "value")}
+FROM g"""

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cartwise.functions.bands import DEMOGRAPHIC_ATTRIBUTES, HOUSEHOLD_SIZES, INCOME_BANDS
+from cartwise.functions.segments import SEGMENT_NAMES
 from cartwise.operators import campaigns as camp
 from cartwise.operators import demographics as ops
 from cartwise.operators.rfm import household_rfm_scores
 from cartwise.plans.common import lines, ratio_sql, table
 from cartwise.plans.rfm import HOUSEHOLD_RFM_SCORES_SQL
 from cartwise.session import ensure_checkpoint_dir
-from cartwise.sources import csv_sink, csv_source
+from cartwise.sources import csv_sink, csv_source, load_csv_tables
+from cartwise.sources.versioned import scratch_table_path
+
+# The tables that a full analysis starts from.
+RAW_TABLES = ("basket_lines", "demographics", "assignments", "campaigns", "redemptions")
 
 
 def _export(spark, base_dir):
@@ -34,13 +39,22 @@ def rfm_segment_export(
     Writes the CSV data set (to ``output_path``, or a fresh folder in the
     shared checkpoint folder), checks it, and returns the rows as written.
     """
-    from cartwise.sources.versioned import scratch_table_path
-
     return write_segment_export(
         spark, base_dir, output_path or scratch_table_path(spark, "rfm_segments")
     )
 
 
+def segment_export_from_csv(spark: SparkSession, csv_dir: str, output_path: str | None = None) -> DataFrame:
+    """Five raw CSV tables in ``<csv_dir>/<name>.csv`` in, the household segment file out.
+
+    The tables are loaded with their declared types and kept as Parquet in the
+    shared checkpoint folder. Returns the rows as written.
+    """
+    tables = scratch_table_path(spark, "loaded")
+    load_csv_tables(spark, csv_dir, tables, RAW_TABLES)
+    return rfm_segment_export(spark, tables, output_path)
+
+
 EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("household_key", T.LongType()),
@@ -222,3 +236,20 @@ SEGMENT_MIX_BY_INCOME_SQL = f"""{_E}, known AS (SELECT * FROM export WHERE incom
 
 SEGMENT_MIX_BY_SIZE_SQL = f"""{_E}, known AS (SELECT * FROM export WHERE income_desc IS NOT NULL)
 {_mix_sql("household_size", "household_size_desc", HOUSEHOLD_SIZES)}"""
+
+
+def segment_mix_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The band by segment matrix: one row per income band or household size, one column per segment."""
+    return ops.segment_mix_matrix(_export(spark, base_dir))
+
+
+_SHARES = ", ".join(
+    f"max(coalesce(share, 0)) FILTER (WHERE segment = '{name}')" for name in SEGMENT_NAMES
+)
+# Bands without known rows have a NULL share in the long form, segments nobody has no row.
+SEGMENT_MIX_MATRIX_SQL = f"""
+WITH mix AS ({SEGMENT_MIX_BY_DEMOGRAPHICS_SQL}),
+wide AS (SELECT dimension, band, band_order, sum(households) AS known, {_SHARES} FROM mix GROUP BY ALL)
+SELECT dimension, band, band_order,
+       CASE WHEN known > 0 THEN coalesce(COLUMNS(* EXCLUDE (dimension, band, band_order, known)), 0) END
+FROM wide"""

@@ -143,3 +143,43 @@ SELECT s.segment, count(*) AS households, count(b.household_key) AS retained,
        {ratio_sql("count(b.household_key)", "count(*)")} AS retention_rate
 FROM snap s LEFT JOIN back b USING (household_key)
 GROUP BY s.segment"""
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many households of each starting month still shop in every later month."""
+    return ops.cohort_retention(lines(spark, base_dir))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS (
+    SELECT DISTINCT household_key, date_trunc('month', DATE '2022-03-07' + (day - 1)) AS month
+    FROM basket_lines WHERE household_key IS NOT NULL AND day IS NOT NULL
+),
+f AS (SELECT household_key, min(month) AS cohort FROM m GROUP BY 1),
+g AS (
+    SELECT cohort, count(*) AS households,
+           unnest(range(0, 1 + CAST(date_diff('month', cohort, (SELECT max(month) FROM m)) AS BIGINT))) AS since
+    FROM f GROUP BY cohort
+),
+a AS (
+    SELECT cohort, date_diff('month', cohort, month) AS since, count(*) AS active
+    FROM m JOIN f USING (household_key) GROUP BY 1, 2
+)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(since AS INTEGER) AS months_since, households,
+       coalesce(active, 0) AS active_households, {ratio_sql("coalesce(active, 0)", "households")} AS retention
+FROM g LEFT JOIN a USING (cohort, since)"""
+
+
+def store_churn(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    """Share of each store's shopping households that stop shopping before the last 90 days."""
+    return ops.store_churn(lines(spark, base_dir), days)
+
+
+STORE_CHURN_SQL = f"""
+WITH last AS (SELECT household_key, max(day) AS last_day FROM basket_lines GROUP BY 1),
+s AS (SELECT DISTINCT household_key, store_id FROM basket_lines WHERE store_id IS NOT NULL)
+SELECT store_id, count(*) AS households,
+       count(*) FILTER (WHERE last_day <= (SELECT max(day) - 90 FROM basket_lines)) AS churned_households,
+       {ratio_sql("count(*) FILTER (WHERE last_day <= (SELECT max(day) - 90 FROM basket_lines))", "count(*)")}
+           AS churn_share
+FROM s JOIN last USING (household_key) GROUP BY store_id"""

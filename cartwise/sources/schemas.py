@@ -84,3 +84,23 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+
+# Tables that only some jobs need.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "campaign_contacts": _fields(
+        ("household_key", T.LongType()),
+        ("campaign", T.IntegerType()),
+        ("contact_day", T.IntegerType()),
+        ("held_out", T.BooleanType()),
+    ),
+    "coupons": _fields(
+        ("coupon_upc", T.LongType()),
+        ("campaign", T.IntegerType()),
+        ("face_value", MONEY),
+    ),
+    "coupon_products": _fields(
+        ("entry_id", T.LongType()),
+        ("coupon_upc", T.LongType()),
+        ("product_id", T.LongType()),
+    ),
+}

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators.campaigns import assignment_pairs
-from cartwise.operators.dims import broadcast_if_small
 from cartwise.sources.tables import read_table
 from cartwise.sources.versioned import VersionedTable, scratch_table_path, upsert
 from cartwise.streaming.runner import final_table, line_stream_of, merging_batches, run_to_end
@@ -31,7 +30,7 @@ def merge_flags(
     current: DataFrame, batch: DataFrame, campaigns: DataFrame
 ) -> DataFrame:
     windows = current.where(F.col("responded") == 0).join(
-        broadcast_if_small(campaigns.select("campaign", "start_day", "end_day")), "campaign"
+        campaigns.select("campaign", "start_day", "end_day"), "campaign"
     )
     days = batch.where(F.col("household_key").isNotNull()).select("household_key", "day").distinct()
     w, d = windows.alias("w"), days.alias("d")

@@ -8,12 +8,12 @@ from decimal import Decimal
 
 import duckdb
 
-from cartwise.sources.schemas import TABLE_NAMES
+from cartwise.sources.schemas import OPTIONAL_SCHEMAS, TABLE_NAMES
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *OPTIONAL_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{base_dir}/{name}.parquet'")
     return con
 

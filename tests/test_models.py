@@ -1,5 +1,7 @@
 """Learned scores measured on households they were not trained on."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -93,8 +95,9 @@ def test_segment_uplift_matches_brute_force(spark, sf001):
     lines["spend"] = lines.sales_value.where(lines.sales_value > 0, 0).astype(float)
     expected = {}
     for c in camps.itertuples():
-        length = c.end_day - c.start_day + 1
-        during = lines[lines.day.between(c.start_day, c.end_day)].groupby("household_key").spend.sum()
+        # Both periods lie within the data and are equally long.
+        length = min(min(c.end_day, lines.day.max()) - c.start_day + 1, c.start_day - lines.day.min())
+        during = lines[lines.day.between(c.start_day, c.start_day + length - 1)].groupby("household_key").spend.sum()
         before = lines[lines.day.between(c.start_day - length, c.start_day - 1)].groupby("household_key").spend.sum()
         change = during.sub(before, fill_value=0)
         targets = set(assigned[assigned.campaign == c.campaign].household_key)
@@ -110,3 +113,25 @@ def test_segment_uplift_matches_brute_force(spark, sf001):
         assert (r.targeted_households, r.untargeted_households) == (t, u)
         for a, b in ((r.targeted_spend_change, t_mean), (r.untargeted_spend_change, u_mean)):
             assert (b is None and (a is None or np.isnan(a))) or abs(a - b) < 1e-6
+
+
+def test_uplift_finds_a_planted_effect(spark):
+    from cartwise.operators.models import campaign_causal_uplift
+    from cartwise.sources.schemas import SCHEMAS
+
+    # Made-up households that spend 10 a day; targeted ones spend 3 more in each campaign. The second
+    # campaign outlasts the data, which end on day 60.
+    windows = {1: (21, 30), 2: (51, 80)}
+    lines = []
+    for household in range(1, 21):
+        for day in range(1, 61):
+            extra = 3 * any(household <= 8 and a <= day <= b for a, b in windows.values())
+            lines.append((household, household * 100 + day, day, Decimal(10 + extra)))
+    table = spark.createDataFrame(lines, "household_key long, basket_id long, day int, sales_value decimal(18,2)")
+    table = table.withColumn("coupon_disc", F.lit(0).cast("decimal(18,2)"))
+    campaigns = spark.createDataFrame([(c, "Mailer", *w) for c, w in windows.items()], SCHEMAS["campaigns"])
+    assigned = spark.createDataFrame([(h, c, "Mailer") for h in range(1, 9) for c in windows], SCHEMAS["assignments"])
+    redeemed = spark.createDataFrame([], SCHEMAS["redemptions"])
+    got = campaign_causal_uplift(table, assigned, campaigns, redeemed).collect()
+    assert {row["campaign"]: row["uplift_per_household"] for row in got} == pytest.approx({1: 30, 2: 30})
+    assert {row["targeted_households"] for row in got} == {8}

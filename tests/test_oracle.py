@@ -3,8 +3,10 @@
 import pytest
 
 from cartwise.plans import (
+    baskets,
     campaigns,
     coupons,
+    dashboard,
     demographics,
     history,
     ingest,
@@ -68,6 +70,12 @@ CASES = {
         history,
         ["monthly_segment_sizes", "segment_migration", "segment_history_merge", "segment_retention"],
     ),
+    **_cases(history, ["cohort_retention", "store_churn"]),
+    **_cases(campaigns, ["campaign_control_test"]),
+    **_cases(coupons, ["coupon_habit_spend"]),
+    **_cases(demographics, ["segment_mix_matrix"]),
+    **_cases(baskets, ["product_affinity"]),
+    **_cases(dashboard, ["dashboard_refresh"]),
     **_cases(ingest, ["ingest_basket_lines", "demographics_upsert"]),
     **_cases(segments, ["store_segment_mix"]),
     "segment_export_rows": (demographics.segment_export_rows, demographics.RFM_SEGMENT_EXPORT_SQL),

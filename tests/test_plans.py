@@ -1,7 +1,13 @@
 """Physical plans: pushdown, no Python UDFs, no single-partition windows or nested loops."""
 
+import re
+
+import pytest
+
 from cartwise.operators import campaigns
 from cartwise.operators.rfm import household_rfm_metrics, household_rfm_scores
+from cartwise.plans.campaigns import campaign_window_overlaps, targeted_vs_untargeted_response
+from cartwise.plans.models import campaign_causal_uplift, segment_uplift_by_campaign
 from cartwise.sources import read_table
 
 
@@ -30,3 +36,13 @@ def test_response_interval_join_is_an_equi_join(spark, sf001):
     text = plan_of(flags)
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "LeftSemi" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [campaign_window_overlaps, targeted_vs_untargeted_response, campaign_causal_uplift, segment_uplift_by_campaign],
+)
+def test_days_and_windows_join_on_the_day(spark, sf001, job):
+    text = plan_of(job(spark, sf001))
+    # Joins with one-row totals have no condition.
+    assert not re.search(r"(NestedLoopJoin Build\w+|CartesianProduct)[^\n]*\(", text)

@@ -1,9 +1,14 @@
-"""Readers, writers and the size-checked broadcast."""
+"""Readers, writers and versioned tables."""
 
+import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
-from cartwise.operators.dims import broadcast_if_small
-from cartwise.sources import csv_sink, csv_source, read_table
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartwise.plans.segments import segment_sizes
+from cartwise.sources import csv_sink, csv_source, csv_table, load_csv_tables, read_table
 from cartwise.sources.schemas import SCHEMAS
 from cartwise.sources.versioned import VersionedTable, upsert
 
@@ -28,12 +33,23 @@ def test_csv_round_trip_with_declared_and_inferred_schema(spark, scratch):
     assert inferred.columns == df.columns and inferred.count() == 2
 
 
-def test_broadcast_only_below_the_limit(spark):
-    small = spark.range(5)
-    hinted = broadcast_if_small(small, max_rows=10)
-    plain = broadcast_if_small(small, max_rows=3)
-    assert "Hint broadcast" in hinted._jdf.queryExecution().logical().toString()
-    assert "Hint" not in plain._jdf.queryExecution().logical().toString()
+def test_csv_tables_hold_the_same_rows(spark, scratch):
+    # Made-up profiles with text that CSV files often spoil.
+    texts = [None, "", " ", " padded ", 'say "hi"', "a,b", "two\nlines", "Éclair\\", "null"]
+    rows = [(k, text, dt.datetime(2024, 1, 2, 3, 4, 5, k)) for k, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "HOUSEHOLD_KEY long, age_desc string, Loaded_At timestamp_ntz")
+    df.withColumn("Loaded_At", F.col("Loaded_At").cast("string")).select("Loaded_At", "age_desc", "HOUSEHOLD_KEY").write.csv(
+        f"{scratch}/t.csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    schema = T.StructType([f for f in SCHEMAS["demographics"] if f.name in ("household_key", "age_desc", "loaded_at")])
+    assert sorted(map(tuple, csv_table(spark, f"{scratch}/t.csv", schema).collect())) == rows
+
+
+def test_segments_from_csv_copies(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "basket_lines")
+    lines.withColumn("loaded_at", F.col("loaded_at").cast("string")).write.csv(f"{scratch}/basket_lines.csv", header=True)
+    load_csv_tables(spark, scratch, f"{scratch}/tables", ["basket_lines"])
+    assert sorted(segment_sizes(spark, f"{scratch}/tables").collect()) == sorted(segment_sizes(spark, sf001).collect())
 
 
 def test_versioned_table_commits_and_upserts(spark, scratch):
@@ -45,3 +61,13 @@ def test_versioned_table_commits_and_upserts(spark, scratch):
     store.commit(upsert(store.read(), changes, ["k"]), {"batch_id": 1})
     assert store.latest() == (2, {"batch_id": 1})
     assert sorted(tuple(r) for r in store.read().collect()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_superseded_versions_of_a_run_are_removed(spark, scratch):
+    store = VersionedTable(spark, f"{scratch}/table")
+    for batch in range(5):
+        store.commit(spark.createDataFrame([(batch,)], "k long"), {"batch_id": batch})
+    assert sorted(p.name for p in Path(scratch, "table").glob("v=*")) == ["v=4", "v=5"]
+    assert store.read().collect() == [(4,)]
+    VersionedTable(spark, f"{scratch}/table").commit(store.read(), {"batch_id": 5})
+    assert sorted(p.name for p in Path(scratch, "table").glob("v=*")) == ["v=4", "v=5", "v=6"]
