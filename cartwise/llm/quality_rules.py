@@ -13,7 +13,7 @@ WINDOW = 5
 
 #: Share of a group that the estimate rests on.
 CORE_SHARE = 0.75
-#: Groups with fewer documents are judged by the base rules alone.
+#: Groups with fewer documents share an estimate with their language, small languages with all documents.
 LEAST_GROUP = 40
 #: Squared distance beyond which a document is rejected. Four normal statistics come nowhere
 #: near it, but real ones have heavy tails: tables and lists reach about 45, text full of
@@ -105,11 +105,11 @@ def _vector() -> dict[str, Column]:
     }
 
 
-def _moments(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Centre and Cholesky factor of the covariance of each group, with its log determinant."""
+def _moments(rows: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor of the covariance of each pool, with its log determinant."""
     names = list(FLOORS)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
-    table = rows.groupBy(*group).agg(
+    table = rows.groupBy("pool").agg(
         *(F.avg(x).alias(f"m_{x}") for x in names), *(F.covar_pop(a, b).alias(f"s_{a}_{b}") for a, b in pairs)
     )
     for i, a in enumerate(names):
@@ -119,15 +119,14 @@ def _moments(rows: DataFrame, group: list[str]) -> DataFrame:
                 rest = rest - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}")
             table = table.withColumn(f"l_{a}_{b}", F.sqrt(rest) if a == b else rest / F.col(f"l_{b}_{b}"))
     spread = sum(F.log(f"l_{x}_{x}") for x in names)
-    return table.select(*group, spread.alias("spread"), *(f"m_{x}" for x in names), *(f"l_{a}_{b}" for a, b in pairs))
+    return table.select("pool", spread.alias("spread"), *(f"m_{x}" for x in names), *(f"l_{a}_{b}" for a, b in pairs))
 
 
-def _distances(rows: DataFrame, estimates: DataFrame, group: list[str]) -> DataFrame:
-    """Add the squared Mahalanobis distance of each row from its group's estimate."""
+def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add the squared Mahalanobis distance of each row from its pool's estimate."""
     names = list(FLOORS)
-    theirs = estimates.withColumnsRenamed({g: f"of_{g}" for g in group})
-    same = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in group]
-    joined = rows.join(theirs, same[0] & same[1], "left")
+    theirs = estimates.withColumnRenamed("pool", "of_pool")
+    joined = rows.join(theirs, F.col("pool").eqNullSafe(F.col("of_pool")), "left")
     for i, a in enumerate(names):
         rest = F.col(a) - F.col(f"m_{a}")
         for b in names[:i]:
@@ -136,29 +135,55 @@ def _distances(rows: DataFrame, estimates: DataFrame, group: list[str]) -> DataF
     return joined.select(*rows.columns, sum(F.col(f"y_{x}") ** 2 for x in names).alias("distance"))
 
 
-def robust_estimates(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Minimum-covariance-determinant estimate of each group of ``rows``.
+def _pools(sound: DataFrame) -> DataFrame:
+    """Where the documents of each language and source belong.
 
-    The start is the part of a group nearest to its medians. Then the estimate
-    of a group's nearest 75 % gives new distances, and these a new part, which
-    never raises the determinant; the steps end when no group's determinant
+    Returns of_lang, of_source, pool, whose estimate judges them, and pools, all
+    those whose estimates they are part of. A pool is a language and source, a
+    whole language, or everything, the narrowest with enough documents.
+    """
+    sizes = sound.groupBy("lang", "source").agg(F.count("*").alias("n")).checkpoint()
+    languages = sizes.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
+    languages = languages.checkpoint()
+    some_small = not languages.where(F.col("n_lang") < LEAST_GROUP).isEmpty()
+    nothing = F.lit(None).cast("string")
+    pool = lambda level, lang, source: F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+    own = pool(0, F.col("lang").cast("string"), F.col("source").cast("string"))
+    language, everything = pool(1, F.col("lang").cast("string"), nothing), pool(2, nothing, nothing)
+    large, known = F.col("n") >= LEAST_GROUP, F.col("n_lang") >= LEAST_GROUP
+    members = F.array(
+        F.when(large, own), F.when(known & (F.col("least") < LEAST_GROUP), language), F.when(F.lit(some_small), everything)
+    )
+    return sizes.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
+        "of_lang",
+        F.col("source").alias("of_source"),
+        F.when(large, own).when(known, language).otherwise(everything).alias("pool"),
+        F.array_compact(members).alias("pools"),
+    )
+
+
+def robust_estimates(rows: DataFrame) -> DataFrame:
+    """Minimum-covariance-determinant estimate of each pool of ``rows``.
+
+    The start is the part of a pool nearest to its medians. Then the estimate
+    of a pool's nearest 75 % gives new distances, and these a new part, which
+    never raises the determinant; the steps end when no pool's determinant
     still falls by a hundredth.
     """
     names = list(FLOORS)
-    median = rows.groupBy(*group).agg(*(F.percentile_approx(x, 0.5).alias(f"m_{x}") for x in names))
+    median = rows.groupBy("pool").agg(*(F.percentile_approx(x, 0.5).alias(f"m_{x}") for x in names))
     zero = lambda a, b: F.lit(FLOORS[a] if a == b else 0.0).alias(f"l_{a}_{b}")
     estimate = median.select("*", *(zero(a, b) for i, a in enumerate(names) for b in names[: i + 1])).checkpoint()
+    same = F.col("pool").eqNullSafe(F.col("of_pool"))
     before = None
     while True:
-        measured = _distances(rows, estimate, group)
-        limits = measured.groupBy(*group).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
-        limits = limits.withColumnsRenamed({g: f"of_{g}" for g in group})
-        same = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in group]
-        core = measured.join(limits, same[0] & same[1]).where("distance <= limit")
-        estimate = _moments(core, group).checkpoint()
+        measured = _distances(rows, estimate)
+        limits = measured.groupBy(F.col("pool").alias("of_pool")).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
+        core = measured.join(limits, same).where("distance <= limit")
+        estimate = _moments(core).checkpoint()
         if before is not None:
-            then = before.select(*(F.col(g).alias(f"of_{g}") for g in group), F.col("spread").alias("then"))
-            falls = estimate.join(then, same[0] & same[1]).where("2 * (then - spread) > 0.01")
+            then = before.select(F.col("pool").alias("of_pool"), F.col("spread").alias("then"))
+            falls = estimate.join(then, same).where("2 * (then - spread) > 0.01")
             if falls.isEmpty():
                 return estimate
         before = estimate
@@ -171,23 +196,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Returns doc_id, the statistics of :func:`text_statistics`, base_failed
     (fewer than 10 words, or more than a fifth of them repeated), distance (the
     squared robust distance from the document's language and source; NULL if
-    not judged) and kept.
+    base_failed) and kept.
 
     A NULL or empty text fails. NULL languages and sources form groups of their
-    own. Repeated rows are judged alike. Groups of fewer than 40 documents that
-    pass the base rules reject nobody. An empty table gives an empty result.
+    own. Repeated rows are judged alike. A group of fewer than 40 documents that
+    pass the base rules is measured against its whole language, and against all
+    documents if the language has fewer too. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    group = ["lang", "source"]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
     rows = rows.withColumn("base_failed", failed).withColumns(_vector()).checkpoint()
     sound = rows.where("not base_failed")
-    sizes = sound.groupBy(*group).count().where(F.col("count") >= LEAST_GROUP)
-    sizes = sizes.select(*(F.col(g).alias(f"of_{g}") for g in group))
-    same = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in group]
-    judged = sound.join(sizes, same[0] & same[1], "left_semi")
-    measured = _distances(rows, robust_estimates(judged, group), group)
+    pools = _pools(sound).checkpoint()
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
+    members = sound.join(pools, same).select(F.explode("pools").alias("pool"), *FLOORS).checkpoint()
+    placed = rows.join(pools, same, "left").drop("of_lang", "of_source", "pools")
+    measured = _distances(placed, robust_estimates(members))
     distance = F.when(~F.col("base_failed"), F.col("distance"))
     return measured.withColumn("distance", distance).select(
         "doc_id",
@@ -197,7 +222,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MOST_DISTANCE)).alias("kept"),
+        (~F.col("base_failed") & (F.col("distance") <= MOST_DISTANCE)).alias("kept"),
         "distance",
     )
 

@@ -197,6 +197,18 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert {k for k, row in got.items() if not row["kept"]} == set(range(200, 220))
 
 
+def test_documents_of_small_sources_are_judged_too(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join("".join(rng.choices("abcde", k=rng.randint(2, 8))) for _ in range(rng.randint(40, 300)))
+    place = lambda k: ("fr", None) if k % 20 == 0 else ("en", f"s{k % 20}")
+    rows = [(k, text(), *place(k)) for k in range(200)]
+    # text full of stray symbols, made up for this test
+    rows += [(k, text().replace(" ", "### "), *place(k)) for k in range(200, 210)]
+    got = by_id(quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert len(got) == 210 and all(row["distance"] is not None for row in got.values())
+    assert {k for k, row in got.items() if not row["kept"]} == set(range(200, 210))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
