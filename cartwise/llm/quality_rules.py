@@ -15,10 +15,14 @@ WINDOW = 5
 CORE_SHARE = 0.75
 #: Groups with fewer documents share an estimate with their language, small languages with all documents.
 LEAST_GROUP = 40
-#: Squared distance beyond which a document is rejected. Four normal statistics come nowhere
-#: near it, but real ones have heavy tails: tables and lists reach about 45, text full of
-#: stray symbols starts at about 150.
-MOST_DISTANCE = 60.0
+#: Squared distance beyond which a document is rejected: the 99.9 % quantile of chi-square with
+#: four degrees of freedom, one for each statistic. Of documents whose statistics are normal, one
+#: in a thousand is rejected wrongly.
+MOST_DISTANCE = 18.467
+#: The nearest 75 % vary less than the whole. Their covariance times this is that of all normal
+#: documents: the share over the chance that chi-square with six degrees of freedom stays below
+#: the 75 % quantile of that with four.
+CORE_CORRECTION = 1.4863
 #: Smallest standard deviation of each statistic. Most documents of a clean source have no
 #: symbols or repeats at all, and one such line must not look infinitely far away.
 FLOORS = {"word_length": 0.08, "symbols": 0.12, "repeated_lines": 0.08, "repeated_words": 0.08}
@@ -114,7 +118,7 @@ def _moments(rows: DataFrame) -> DataFrame:
     )
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            rest = F.col(f"s_{a}_{b}") + (FLOORS[a] ** 2 if a == b else 0)
+            rest = CORE_CORRECTION * F.col(f"s_{a}_{b}") + (FLOORS[a] ** 2 if a == b else 0)
             for c in names[:j]:
                 rest = rest - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}")
             table = table.withColumn(f"l_{a}_{b}", F.sqrt(rest) if a == b else rest / F.col(f"l_{b}_{b}"))

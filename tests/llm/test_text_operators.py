@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -209,6 +210,27 @@ def test_documents_of_small_sources_are_judged_too(spark):
     assert {k for k, row in got.items() if not row["kept"]} == set(range(200, 210))
 
 
+def test_the_cut_follows_from_chi_square():
+    beyond = lambda x, terms: math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(terms))
+    assert beyond(quality_rules.MOST_DISTANCE, 2) == pytest.approx(0.001, rel=1e-3)
+    low, high = 0.0, 50.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if beyond(middle, 2) > 1 - quality_rules.CORE_SHARE else (low, middle)
+    assert quality_rules.CORE_CORRECTION == pytest.approx(quality_rules.CORE_SHARE / (1 - beyond(low, 3)), rel=1e-3)
+
+
+def test_texts_broken_up_by_symbols_go(spark):
+    rng = random.Random(6)
+    text = lambda: " ".join("".join(rng.choices("abcde", k=rng.randint(2, 8))) for _ in range(rng.randint(100, 300)))
+    broken = lambda: " ".join(word + " |" * (k % 2) for k, word in enumerate(text().split(" ")))
+    # every other word is followed by a bar, made up for this test
+    rows = [(k, text() if k < 200 else broken(), "en", "s") for k in range(210)]
+    got = by_id(quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert {k for k, row in got.items() if not row["kept"]} == set(range(200, 210))
+    assert max(got[k]["distance"] for k in range(200, 210)) < 60
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
