@@ -17,7 +17,7 @@ LARGE_SHARE = 0.03
 
 
 def word_counts(batches):
-    """Replace the text column of Arrow batches by its number of words."""
+    """Replace the text column, the last of Arrow batches, by its number of words."""
     for batch in batches:
         data, offsets = ta.utf8(batch["text"])
         counts = [np.zeros(0, np.int64)]
@@ -30,7 +30,7 @@ def word_counts(batches):
             begins[edges] = at_edge
             counts.append(np.diff(np.r_[0, np.cumsum(begins, dtype=np.int64)][bounds]))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["source"], pa.array(np.concatenate(counts))], ["doc_id", "source", "size"]
+            [*batch.columns[:-1], pa.array(np.concatenate(counts))], [*batch.schema.names[:-1], "size"]
         )
 
 
@@ -105,13 +105,16 @@ def _fill(docs: DataFrame, needs: DataFrame) -> DataFrame:
     return at_edge.unionByName(others).drop("need", "need_source", "edge_source", "edge", "rest", "upto")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3, seed: int = 17) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3, seed: int = 17, row: str | None = None
+) -> DataFrame:
     """Say how often to take each document so that sources get their target weights.
 
     ``docs`` needs doc_id, text and source; other columns are ignored. Sources
     in code-point order, NULL last, take ``weights`` in turn. Returns doc_id,
     source, size (words), source_size, target (words to take from the source)
-    and copies, a whole number of at most ``max_epochs`` rounded up.
+    and copies, a whole number of at most ``max_epochs`` rounded up. ``row`` names
+    a whole-number column to return as well; the draw does not depend on it.
 
     A source is taken whole as often as its target holds it; the remainder is
     made up of documents in a random order that depends on ``seed`` alone, so
@@ -120,12 +123,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     different documents. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    keys = [row] if row else []
     texts = docs.select(
+        *(F.col(x).cast("long").alias(x) for x in keys),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.col("text").cast("string").alias("text"),
     )
-    sizes = texts.mapInArrow(word_counts, "doc_id long, source string, size long").checkpoint()
+    sizes = texts.mapInArrow(word_counts, ", ".join([*(f"`{x}` long" for x in keys), "doc_id long, source string, size long"])).checkpoint()
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, max_epochs).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -153,7 +158,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     return (
         large.unionByName(_fill(rows.where("not large"), rest))
         .withColumn("copies", F.col("whole") + F.coalesce(F.col("again"), F.lit(False)).cast("long"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies")
+        .select(*keys, "doc_id", "source", "size", "source_size", "target", "copies")
     )
 
 

@@ -19,35 +19,57 @@ from cartwise.llm.suffix_dedup import remove_repeated_strings
 from cartwise.session import ensure_checkpoint_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among the rejected ones."""
-    rejected = rejected.select(F.col("doc_id").alias("rejected"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected")), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number in ``row``, stored so that it stays the same.
+
+    doc_id does not tell rows apart: it can be NULL or occur more than once.
+    """
+    folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/corpus-rows-{uuid.uuid4()}"
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered documents named by their row, for operators that return doc_id."""
+    return rows.withColumn("doc_id", F.col("row")).drop("row")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Numbered documents whose row is not the doc_id of a rejected one."""
+    return rows.join(rejected.select(F.col("doc_id").alias("row")), "row", "left_anti").drop("row")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return _without(docs, judge_quality(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, judge_quality(_by_row(rows)).where("not kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return _without(docs, near_duplicate_components(docs).where("doc_id != component_id"))
+    """Of each component the row with the smallest doc_id stays; one without doc_id only if all lack it."""
+    rows = _numbered(docs)
+    components = near_duplicate_components(_by_row(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(components, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").drop("row")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    cut = remove_repeated_strings(docs, whole_characters=True)
-    text = cut.select(F.col("doc_id").alias("cut_id"), F.col("kept").cast("string").alias("text"))
-    joined = docs.drop("text", "n_chars").join(text, F.col("doc_id").eqNullSafe(F.col("cut_id")))
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = _numbered(docs)
+    cut = remove_repeated_strings(_by_row(rows), whole_characters=True)
+    text = cut.select(F.col("doc_id").alias("row"), F.col("kept").cast("string").alias("text"))
+    return rows.drop("text", "n_chars").join(text, "row").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    rows = _numbered(docs)
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return _without(docs, benchmark_matches(docs, benchmark).where("n_hit > 0"))
+    return _without(rows, benchmark_matches(_by_row(rows), benchmark).where("n_hit > 0"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
+    rows = _numbered(docs)
+    taken = mix_sources(rows, row="row").where("copies > 0").select("row", "copies")
+    return rows.join(taken, "row").drop("row")
 
 
 STAGES = [
