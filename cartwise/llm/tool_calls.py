@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.session import ensure_checkpoint_dir
@@ -10,27 +10,62 @@ from cartwise.session import ensure_checkpoint_dir
 KEY = ["conv_id", "call_id"]
 
 
-def _first(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The earliest row of each call identifier; one without an identifier is named by its turn."""
+def _named(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Different rows with their call identifier; one without an identifier is named by its turn."""
     named = F.coalesce(F.col("call_id").cast("string"), F.concat(F.lit("turn "), F.col("turn").cast("string")), F.lit("none"))
-    rows = rows.select("conv_id", named.alias("call_id"), F.struct("turn", *columns).alias("row"))
-    return rows.groupBy(*KEY).agg(F.min("row").alias("row")).select(*KEY, "row.*")
+    return rows.select("conv_id", named.alias("call_id"), F.col("turn").cast("long").alias("turn"), *columns).distinct()
+
+
+def _paired(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """One row for every call with its result, and for every result that has no call.
+
+    An identifier may be used again. A result belongs to the last turn before it
+    that calls its identifier; several calls of one turn take results in order.
+    Adds ``at``, the turn of the call, and ``key``, which is unique in a conversation.
+    """
+    first, last = F.lit(-(1 << 63)).cast("long"), F.lit((1 << 63) - 1).cast("long")
+    calls = _named(calls, ["name", "arguments", "needs"]).withColumns({"called": F.lit(True), "at": F.coalesce("turn", first)})
+    results = _named(results, ["content"]).withColumns({"called": F.lit(False), "at": F.coalesce("turn", last)})
+    rows = calls.unionByName(results, allowMissingColumns=True)
+    order = ["at", F.desc("called"), "name", "arguments", "needs", "content"]
+    since = F.last(F.when(F.col("called"), F.col("at")), ignorenulls=True).over(Window.partitionBy(*KEY).orderBy(*order))
+    rows = rows.withColumn("since", since)
+    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*KEY, "since", "called").orderBy(*order)))
+    pairs = rows.groupBy(*KEY, "since", "place").agg(
+        F.max(F.when(F.col("called"), F.struct("called", "turn", "name", "arguments", "needs"))).alias("call"),
+        F.max(F.when(~F.col("called"), F.struct(F.lit(True).alias("answered"), F.col("turn").alias("result_turn"), "content"))).alias("result"),
+    )
+    key = F.concat_ws(" ", F.coalesce("since", first), "place", "call_id")
+    return pairs.select(*KEY, F.col("since").alias("at"), key.alias("key"), "call.*", "result.*")
+
+
+def _links(calls: DataFrame) -> DataFrame:
+    """Keys of the calls that each call needs: the last one of that identifier so far, or else the first to come."""
+    columns = ["conv_id", "named", "at", "rank", "target", "asker"]
+    nothing = F.lit(None).cast("string")
+    targets = calls.select("conv_id", "call_id", "at", F.lit(1), "key", nothing).toDF(*columns)
+    asked = calls.select("*", F.explode(F.array_distinct("needs")).alias("needed"))
+    own = F.when(F.col("needed") == F.col("call_id"), 0).otherwise(2)
+    asked = asked.select("conv_id", "needed", "at", own, nothing, "key").toDF(*columns)
+    order = Window.partitionBy("conv_id", "named").orderBy("at", "rank", "target", "asker")
+    before = F.last("target", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("target", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    links = targets.union(asked).withColumn("needed", F.coalesce(before, after))
+    return links.where("asker is not null and needed is not null").select("conv_id", F.col("asker").alias("call_id"), "needed").distinct()
 
 
 def _same_call(names: list[str]) -> Column:
     return F.col("conv_id").eqNullSafe(F.col(names[0])) & (F.col("call_id") == F.col(names[1]))
 
 
-def call_steps(calls: DataFrame) -> DataFrame:
+def call_steps(calls: DataFrame, links: DataFrame) -> DataFrame:
     """Topological step of every call: 0 for those that need no other, else one after the last they need.
 
-    ``calls`` has conv_id, call_id and needs. Calls that wait for each other in a
-    circle, or for such calls, get no row. Needs that name no call are ignored.
+    ``calls`` has conv_id and call_id, ``links`` also needed, the call_id of a call
+    that must come first. Calls that wait for each other in a circle, or for such
+    calls, get no row.
     There are as many rounds as steps, and each only handles what is still open.
     """
-    known = calls.select(F.col("conv_id").alias("c"), F.col("call_id").alias("needed"))
-    links = calls.select(*KEY, F.explode(F.array_distinct("needs")).alias("needed"))
-    links = links.join(known, F.col("conv_id").eqNullSafe(F.col("c")) & (links.needed == known.needed)).select(*KEY, links.needed)
     links = links.checkpoint()
     waiting = links.select(F.col("conv_id").alias("c"), F.col("call_id").alias("n")).distinct()
     done = calls.select(*KEY).join(waiting, _same_call(["c", "n"]), "left_anti").withColumn("step", F.lit(0))
@@ -84,20 +119,21 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     or wrongly typed argument, no result, no call, or calls needing each other
     (these have no step).
 
-    Of repeated rows with one identifier the earliest counts. A NULL identifier
+    Equal rows count once. An identifier may be used again in a later turn: each
+    call gets the next result, and what needs the identifier the last call so
+    far. A further result of one call is returned as having no call. A NULL identifier
     is replaced by the turn, NULL content stays out of the line, and NULL
     conversations form one. Empty tables give an empty result.
     """
     ensure_checkpoint_dir(calls.sparkSession)
-    calls = _first(calls, ["name", "arguments", "needs"]).checkpoint()
-    results = _first(results, ["content"]).toDF("of_conv", "of_call", "result_turn", "content").withColumn("answered", F.lit(True))
+    pairs = _paired(calls, results).checkpoint()
     specs = schemas.groupBy(F.col("name").alias("tool")).agg(F.collect_list(F.struct("argument", "type", "required")).alias("specs"))
-    steps = call_steps(calls).toDF("step_conv", "step_call", "step")
+    made = pairs.where("called")
+    steps = call_steps(made.select("conv_id", F.col("key").alias("call_id")), _links(made)).toDF("step_conv", "step_call", "step")
     linked = (
-        calls.withColumn("called", F.lit(True))
-        .join(results, _same_call(["of_conv", "of_call"]), "full")
+        pairs
         .join(specs, F.col("name") == F.col("tool"), "left")
-        .join(steps, _same_call(["step_conv", "step_call"]), "left")
+        .join(steps, F.col("conv_id").eqNullSafe(F.col("step_conv")) & (F.col("key") == F.col("step_call")), "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
     )
     is_object = F.coalesce(F.schema_of_variant("parsed").startswith("OBJECT"), F.lit(False))
@@ -111,15 +147,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         note(called & ~is_object, "arguments are no object"),
         F.when(called & is_object & F.col("tool").isNotNull(), _problems(F.col("parsed"))).otherwise(F.array().cast("array<string>")),
     )
-    call_id = F.coalesce("call_id", "of_call")
     line = F.to_json(
-        F.struct(F.col("parsed").alias("arguments"), F.col("content"), call_id.alias("id"), F.col("name"))
+        F.struct(F.col("parsed").alias("arguments"), F.col("content"), F.col("call_id").alias("id"), F.col("name"))
     )
     return linked.select(
-        F.coalesce("conv_id", "of_conv").alias("conv_id"),
+        "conv_id",
         "step",
         F.coalesce("turn", "result_turn").alias("turn"),
-        call_id.alias("call_id"),
+        "call_id",
         problems.alias("problems"),
         line.alias("line"),
     )

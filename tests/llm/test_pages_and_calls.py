@@ -65,3 +65,17 @@ def test_calls_are_linked_in_order_and_validated(spark):
     assert set(got["b"]["problems"]) == {"no result", "wrong type of a", "missing b"}
     assert set(got["d"]["problems"]) == {"no result", "circular", "unknown tool", "arguments are no object"}
     assert got["z"]["problems"] == ["no call"] and json.loads(got["z"]["line"]) == {"id": "z"}
+
+
+def test_an_identifier_used_again_names_a_new_call(spark):
+    # calls and results made up for this test
+    calls = [(1, turn, "x", "add", '{"a": %d}' % turn, ["x"] if turn else []) for turn in (0, 2, 4, 4)]
+    calls.append((1, 4, "x", "add", '{"a": 5}', []))
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = [(1, 1, "x", "r0"), (1, 5, "x", "r4"), (1, 6, "x", "r5"), (1, 7, "x", "more")]
+    results = spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string")
+    schemas = spark.createDataFrame([("add", "a", "integer", True)], "name string, argument string, type string, required boolean")
+    rows = [(row, json.loads(row["line"])) for row in tool_calls.link_tool_calls(calls, results, schemas).collect()]
+    got = {(line.get("arguments", {}).get("a"), line.get("content"), row["step"], *row["problems"]) for row, line in rows}
+    assert len(rows) == 5
+    assert got == {(0, "r0", 0), (2, None, 1, "no result"), (4, "r4", 2), (5, "r5", 0), (None, "more", None, "no call")}
