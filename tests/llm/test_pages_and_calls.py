@@ -15,6 +15,18 @@ def test_blocks_around_the_article_are_told_apart():
     assert [text for place, text in html_text.blocks(page) if place == "main"] == ["A & B", "one two", "three"]
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    main = lambda page: [text for place, text in html_text.blocks(page) if place == "main"]
+    comments = "<div id=comments><article class=comment>me too, and at some length</article></div>"
+    article = "<article class='post no-comments'><p>the story</article>"
+    assert main(article + comments) == ["the story"]
+    assert main(f"<div class='layout has-sidebar'>{article}{comments}</div>") == ["the story"]
+    assert main(f"<main class=no-sidebar><h1>Title</h1><div class='with-menu'>{article}{comments}</div></main>") == ["Title", "the story"]
+    assert main("<div class=has-sidebar><div>menu</div><main><p>the story</main></div>") == ["the story"]
+    assert main("<main>a long text of its own</main><div class=related><article>teaser</article></div>") == ["a long text of its own"]
+    assert html_text.blocks("<p>a long text</p><div class=related><article>teaser</article></div>")[0] == ("loose", "a long text")
+
+
 def test_text_shared_by_pages_of_a_host_goes_without_an_article(spark):
     rows = [
         (1, "http://a.org/1", PAGE % "first"),
