@@ -41,6 +41,17 @@ def test_text_shared_by_pages_of_a_host_goes_without_an_article(spark):
     assert texts[3].endswith("Help\n\nthird")
 
 
+def test_a_text_served_under_two_urls_stays(spark):
+    story = "a story of more than eight words that one page of this host tells"
+    other = "quite another story which is just as long and stands on its own page"
+    rows = [(1, "http://a.org/1", PAGE % story), (2, "http://a.org/1?from=mail", PAGE % story), (3, "http://a.org/2", PAGE % other)]
+    rows.append((4, "http://a.org/1?print", "<nav>Back</nav>" + PAGE % story))
+    rows.append((5, "http://a.org/1", PAGE % (story + " now longer")))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {row["page_id"]: row["text"] for row in html_text.main_texts(pages).collect()}
+    assert texts == {1: story, 2: story, 3: other, 4: story, 5: story + " now longer"}
+
+
 def test_blocks_spread_over_redirects_and_canonical_links(spark):
     rows = [
         (1, "http://x.com/1#top", '<link rel="canonical" href="http://bad.net/x">'),
