@@ -118,6 +118,9 @@ def repeated_windows(suffixes: Suffixes, held: np.ndarray, size: int) -> np.ndar
     at, left, right = suffixes.at[order], suffixes.left[order], suffixes.right[order]
     found, since = [np.zeros((0, 3), np.int64)], np.full(len(order), -1)
 
+    # what each suffix was last compared with, and over how many bytes left of the anchor
+    compared, upto = np.full(len(order), -1), np.zeros(len(order), np.int64)
+
     def close(which: np.ndarray, last: int) -> None:
         found.append(np.stack([order[which], since[which], np.full(len(which), last)], axis=1))
         since[which] = -1
@@ -136,8 +139,11 @@ def repeated_windows(suffixes: Suffixes, held: np.ndarray, size: int) -> np.ndar
         several = np.repeat(np.add.reduceat(held[order[here[by]]], first) > 1, sizes)
         members, model = here[by][several], here[by[np.repeat(first, sizes)]][several]
         other = members != model
-        if not suffixes.same_bytes(at[members[other]] - back, at[model[other]] - back, np.full(other.sum(), min(back, 16))):
+        one, two = members[other], model[other]
+        done = np.where(compared[one] == two, upto[one], 0)
+        if not suffixes.same_bytes(at[one] - back, at[two] - back, back - done):
             return None
+        compared[one], upto[one] = two, back
         now[members] = True
         close(np.flatnonzero(~now & (since >= 0)), back - 1)
         since[now & (since < 0)] = back

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cartwise.llm import ngram_join, phrase_index, quality_rules, source_mix, substring_dedup, suffix_dedup, token_counts
@@ -78,6 +79,23 @@ def test_repeated_strings(docs, rows):
     assert all(bytes(row["kept"]).decode() is not None for row in whole.values())
 
 
+def test_texts_with_one_hash_are_told_apart_by_all_bytes():
+    class Colliding(suffix_dedup.Suffixes):
+        """All texts that end at the anchor have one hash."""
+
+        def hashes(self, which, start, end):
+            return np.where(end == self.at[which], np.uint64(0), super().hashes(which, start, end))
+
+    rng = random.Random(9)
+    left, right = rng.randbytes(100), rng.randbytes(250)
+    other = left[:90] + bytes([left[90] ^ 1]) + left[91:]
+    # equal for 250 bytes from the anchor on, so windows of 300 bytes have at least 50 on its left
+    data = np.frombuffer(left + right + b"a" * 50 + other + right + b"b" * 50, np.uint8)
+    places = [np.array(x) for x in ([0, 400], [100, 500], [400, 800])]
+    assert suffix_dedup.repeated_windows(Colliding(data, *places, 0), np.array([1, 1]), 300) is None
+    assert len(suffix_dedup.repeated_windows(suffix_dedup.Suffixes(data, *places, 0), np.array([1, 1]), 300)) == 0
+
+
 def test_near_duplicates(docs, rows):
     sets = {}
     for k, text, *_ in rows:
