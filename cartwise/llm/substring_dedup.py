@@ -1,14 +1,11 @@
 """Remove passages that an earlier document already holds.
 
-The method is relative Lempel-Ziv parsing: every document is factored against
-an index of all reference blocks. The index holds two layers of seeds. The
-first is one seven-word anchor for each window of the minimum length; windows
-whose anchor occurs in one document only cannot be copies and go no further.
-The second is the whole window, with the smallest doc_id that holds it. A
-document is then read from left to right: consecutive windows that a reference
-with a smaller doc_id also holds form one factor, and a factor ends at the last
-word of its last such window, so its boundaries are checked against the index
-and not estimated. Factors are long enough by construction.
+Every window of the minimum length is looked up in an index of all documents.
+The index has two layers. The first is one seven-word anchor for each window;
+windows whose anchor occurs in one document only cannot be copies and go no
+further. The second is the whole window, with the smallest doc_id that holds it.
+Words in any window that a smaller doc_id also holds are removed. Every copied
+passage of the minimum length or more is made up of such windows, so none is missed.
 """
 
 from __future__ import annotations
