@@ -312,12 +312,13 @@ def targeted_by_segment(flags: DataFrame, scores: DataFrame) -> DataFrame:
     return campaign_response_by_segment(flags, scores).select("segment", "targeted_households")
 
 
-def campaign_control_test(lines: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Spend and activity of contacted households against each campaign's held-out control group.
+def contact_outcomes(lines: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Spend of each household picked for a campaign, contacted or held out as a control.
 
     A household's window runs from its contact day, or the campaign's start, to
-    the campaign's end. The uplift comes with its 95 % interval. Lines are summed
-    per household and day first, so a heavy household joins a row a day.
+    the campaign's end. Returns campaign, household_key, held_out, first_day,
+    end_day, spend and days (on which it shopped). Lines are summed per household
+    and day first, so a heavy household joins a row a day.
     """
     daily = (
         lines.where(F.col("household_key").isNotNull())
@@ -338,16 +339,24 @@ def campaign_control_test(lines: DataFrame, campaigns: DataFrame, contacts: Data
         )
     )
     p, d = picked.alias("p"), daily.alias("d")
-    shopped = (
+    return (
         p.join(
             d,
             (F.col("p.household_key") == F.col("d.household_key"))
             & F.col("d.day").between(F.col("p.first_day"), F.col("p.end_day")),
             "left",
         )
-        .groupBy("p.campaign", "p.household_key", "p.held_out")
+        .groupBy("p.campaign", "p.household_key", "p.held_out", "p.first_day", "p.end_day")
         .agg(F.coalesce(F.sum("d.spend"), F.lit(0)).alias("spend"), F.count("d.day").alias("days"))
     )
+
+
+def campaign_control_test(lines: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Spend and activity of contacted households against each campaign's held-out control group.
+
+    Windows are those of :func:`contact_outcomes`; the uplift comes with its 95 % interval.
+    """
+    shopped = contact_outcomes(lines, campaigns, contacts)
     measures = []
     for group, held_out in (("contacted", False), ("control", True)):
         mine = F.col("held_out") == held_out

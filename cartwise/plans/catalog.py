@@ -19,12 +19,13 @@ from cartwise.plans import (
     rfm,
     segments,
     streaming,
+    targeting,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (rfm, segments, profiling, campaigns, coupons, demographics, history, ingest, models,
-            streaming, baskets, dashboard)
+            streaming, baskets, dashboard, targeting)
 
 
 def jobs() -> dict[str, Job]:
