@@ -9,12 +9,14 @@ make up for the single tokens that no longer count. Every candidate is then
 verified on the whole sets.
 
 Groups of copies are never expanded into all pairs. Documents with one set are
-one class. Within an index entry every class is first compared with the entry's
-most typical class alone, the one whose tokens are the most frequent: the text
-that the others were copied from, if it is there. What that links is one
-component, and only classes of an entry that are still apart are compared with
-each other. Bitmaps of their tokens tell which of those pairs differ too much
-before any of them is made.
+one class. Within an index entry every class is compared with the entry's most
+typical class alone, the one whose tokens are the most frequent: the text that
+the others were copied from, if it is there. What that links is one component.
+
+Classes that stay apart from it can still be like each other, but only if they
+differ from the typical class in the same way. So they are indexed once more, by
+the tokens in which they differ from it, rare ones first. Copies that were each
+changed in their own way share next to none of those, however many there are.
 """
 
 from __future__ import annotations
@@ -94,27 +96,48 @@ def token_bitmap(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def difference_prefix(typical: np.ndarray, own: np.ndarray, percent: int) -> tuple[int, bool, np.ndarray, np.ndarray]:
+    """Compare a set with the typical one: shared tokens, whether alike, and two parts of a prefix of the difference.
+
+    Sets i and j that are alike differ in at most r (n_i + n_j) tokens, with r = (1 - s) / (1 + s).
+    Their differences d_i and d_j from the typical set, of p tokens, then share at least half of
+    d_i + d_j - r (n_i + n_j), and d_j > r (n_j + p) if j is not alike to the typical set. That
+    leaves (d_i - r (n_i - p)) / 2 shared tokens, and one of them is in the first part. A set j that is
+    alike to the typical one has d_j >= |n_j - p|, which leaves (d_i - r (n_i + p)) / 2 and both parts.
+    """
+    known = np.isin(own, typical, assume_unique=True)
+    lost = typical[~np.isin(typical, own, assume_unique=True)]
+    difference = np.concatenate([own[~known], lost])
+    n, p, d = len(own), len(typical), len(difference)
+    both = n - (d - len(lost))
+    alike = 100 * both >= percent * (n + p - both)
+    least = [-(-(d * (100 + percent) - (100 - percent) * x) // (2 * (100 + percent))) for x in (n - p, n + p)]
+    first, second = (d - max(1, x) + 1 for x in least)
+    return both, alike, difference[:first], difference[first : first if alike else second]
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Distance (1 less the similarity) of the pairs (a, b) of classes, and whether they are alike enough."""
+    """Compare class b of each pair with class a: distance, whether alike, and prefixes of the difference."""
 
     def compare(batches):
         for batch in batches:
-            distances, alike = [], []
+            rows = []
             for one, two in zip(batch["one"], batch["two"]):
                 one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                every = len(one) + len(two) - both
-                distances.append(1 - both / every)
-                alike.append(100 * both >= percent * every)
-            columns = [batch["a"], batch["b"], pa.array(distances, pa.float64()), pa.array(alike, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "distance", "alike"])
+                both, alike, first, second = difference_prefix(one, two, percent)
+                rows.append((1 - both / (len(one) + len(two) - both), alike, first.view(np.int64), second.view(np.int64)))
+            distance, alike, first, second = zip(*rows) if rows else ((), (), (), ())
+            longs = pa.list_(pa.int64())
+            columns = [batch["a"], batch["b"], pa.array(distance, pa.float64()), pa.array(alike, pa.bool_())]
+            columns += [pa.array(first, longs), pa.array(second, longs)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "distance", "alike", "first", "second"])
 
     ends = classes.select("class", "tokens")
     return (
         pairs.join(ends.toDF("a", "one"), "a")
         .join(ends.toDF("b", "two"), "b")
         .select("a", "b", "one", "two")
-        .mapInArrow(compare, "a long, b long, distance double, alike boolean")
+        .mapInArrow(compare, "a long, b long, distance double, alike boolean, first array<long>, second array<long>")
     )
 
 
@@ -161,7 +184,7 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
             typical.append(float(often.mean()) if len(own) else None)
             entries.append(found.view(np.int64) if len(found) else None)
             bitmaps.append(token_bitmap(own[often > 0]) if len(found) else None)
-            tokens.append(own.tobytes() if len(found) else None)
+            tokens.append(own[np.lexsort((own, often))].tobytes() if len(found) else None)
             seen.add(name)
         return pa.table(
             {
@@ -212,50 +235,39 @@ def _can_be_alike(percent: int, u: Column | None = None, v: Column | None = None
 
 def _class_links(classes: DataFrame, percent: int) -> DataFrame:
     """Links between classes that connect all classes which similar pairs connect."""
-    index = classes.select(
-        "class", F.col("n_shingles").alias("n"), F.col("alone").alias("u"), "typical", F.explode("entries").alias("entry")
-    )
-    pivots = (
-        index.groupBy("entry")
-        .agg(F.max(F.struct("typical", "class", "n", "u")).alias("pivot"), F.count("*").alias("held"))
-        .where("held > 1")
-        .select("entry", F.col("pivot.class").alias("pivot"), F.col("pivot.n").alias("m"), F.col("pivot.u").alias("v"))
-    )
-    entries = index.drop("typical").join(pivots, "entry").where("class != pivot").checkpoint()
-    pairs = entries.where(_can_be_alike(percent)).select(F.col("pivot").alias("a"), F.col("class").alias("b"))
+    index = classes.select("class", F.struct("typical", "class").alias("typical"), F.explode("entries").alias("entry"))
+    pivots = index.groupBy("entry").agg(F.max("typical")["class"].alias("pivot"), F.count("*").alias("held")).where("held > 1")
+    pairs = index.join(pivots, "entry").where("class != pivot").select(F.col("pivot").alias("a"), F.col("class").alias("b"))
     compared = _verified(pairs.distinct(), classes, percent).checkpoint()
     links = compared.where("alike").select("a", "b")
 
-    # Entries whose classes, the pivot aside, are still in different components.
     parts = connected_components(links).toDF("class", "component")
-    known = compared.select(F.col("a").alias("pivot"), F.col("b").alias("class"), "distance")
-    rest = (
-        entries.join(known, ["pivot", "class"], "left")
-        .select("entry", "class", "n", "u", "distance")
-        .join(parts, "class", "left")
-        .withColumn("component", F.coalesce("component", "class"))
-        # Two sets that each have more than this share of tokens to themselves cannot be alike.
-        .withColumn("shared", F.col("u") * (100 + percent) <= F.col("n") * (100 - percent))
-    )
-    groups = rest.groupBy("entry").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.max("shared").alias("any_shared")
-    )
-    rest = rest.join(groups.where("low < high and any_shared").select("entry"), "entry").checkpoint()
-    rest = rest.select("entry", "class", "n", "u", "distance", "component", "shared").join(
-        classes.select("class", "bitmap"), "class"
+    family = compared.withColumnRenamed("b", "class").join(parts, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    marked = F.concat(
+        F.transform("first", lambda x: F.struct(x.alias("token"), F.lit(True).alias("early"))),
+        F.transform("second", lambda x: F.struct(x.alias("token"), F.lit(False).alias("early"))),
     )
-    other = rest.select("entry", "class", "n", "u", "distance", "component", "shared", "bitmap").toDF(
-        "entry", "other", "m", "v", "other_distance", "other_component", "other_shared", "other_bitmap"
+    sizes = classes.select("class", F.col("n_shingles").alias("n"), F.col("alone").alias("u"))
+    tokens = family.join(sizes, "class").select("a", "class", "n", "u", "distance", "alike", "component", F.inline(marked))
+    other = tokens.select("a", "token", "class", "n", "u", "distance", "alike", "component", "early").toDF(
+        "a", "token", "other", "m", "v", "other_distance", "other_alike", "other_component", "other_early"
     )
     # Distances keep the triangle inequality, so two sets are at least as far apart as their distances
-    # from the entry's pivot differ.
-    apart = F.coalesce(F.abs(F.col("distance") - F.col("other_distance")), F.lit(0.0))
+    # from the typical class differ.
+    apart = F.abs(F.col("distance") - F.col("other_distance"))
     pairs = (
-        rest.where("shared")
-        .join(other, "entry")
-        .where("component < other_component or (component > other_component and not other_shared)")
+        tokens.where("not alike")
+        .join(other, ["a", "token"])
+        .where("component != other_component and (other_alike or (early and other_early and class < other))")
         .where(_can_be_alike(percent))
         .where(apart <= 1 - percent / 100 + 1e-9)
+        .select("class", "other")
+        .distinct()
+    )
+    bitmaps = classes.select("class", "n_shingles", "alone", "bitmap")
+    pairs = (
+        pairs.join(bitmaps.toDF("class", "n", "u", "bitmap"), "class")
+        .join(bitmaps.toDF("other", "m", "v", "other_bitmap"), "other")
         .where(
             _can_be_alike(
                 percent,
@@ -264,7 +276,7 @@ def _class_links(classes: DataFrame, percent: int) -> DataFrame:
             )
         )
     )
-    more = _verified(pairs.select(F.col("class").alias("a"), F.col("other").alias("b")).distinct(), classes, percent)
+    more = _verified(pairs.select(F.col("class").alias("a"), F.col("other").alias("b")), classes, percent)
     return links.union(more.where("alike").select("a", "b"))
 
 
