@@ -16,60 +16,75 @@ from cartwise.llm.phrase_index import benchmark_matches
 from cartwise.llm.quality_rules import judge_quality
 from cartwise.llm.source_mix import mix_sources
 from cartwise.llm.suffix_dedup import remove_repeated_strings
+from cartwise.llm.tables import stored
 from cartwise.session import ensure_checkpoint_dir
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique number in ``row``, stored so that it stays the same.
+#: Tells the rows of a stage apart: doc_id can be NULL or occur more than once.
+ROW = "corpus_row"
 
-    doc_id does not tell rows apart: it can be NULL or occur more than once.
-    """
-    folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/corpus-rows-{uuid.uuid4()}"
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number, stored so that it stays the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
-    """Numbered documents named by their row, for operators that return doc_id."""
-    return rows.withColumn("doc_id", F.col("row")).drop("row")
+    """Numbered documents named by their number, for operators that return doc_id."""
+    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
 
 
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Numbered documents whose row is not the doc_id of a rejected one."""
-    return rows.join(rejected.select(F.col("doc_id").alias("row")), "row", "left_anti").drop("row")
+def _rows(judged: DataFrame) -> DataFrame:
+    """Stored numbers from the doc_id of an operator's result.
+
+    Spark knows the size of a stored table before it plans a join with it. It
+    sends a small one to all texts where they lie, and deals both out otherwise.
+    """
+    return stored(judged.select(F.col("doc_id").alias(ROW)))
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that pass the quality rules. Those without text fail."""
     rows = _numbered(docs)
-    return _without(rows, judge_quality(_by_row(rows)).where("not kept"))
+    return rows.join(_rows(judge_quality(_by_row(rows)).where("not kept")), ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each component the row with the smallest doc_id stays; one without doc_id only if all lack it."""
+    """One document of each group of near duplicates, that with the smallest doc_id.
+
+    One without doc_id stays only if all lack it. Repeated rows are a group;
+    documents without words are like no other, so each of them stays.
+    """
     rows = _numbered(docs)
-    components = near_duplicate_components(_by_row(rows)).select(F.col("doc_id").alias("row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    first = rows.select("row", "doc_id").join(components, "row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").drop("row")
+    components = near_duplicate_components(_by_row(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    members = stored(rows.select(ROW, "doc_id").join(components, ROW).select(ROW, "component_id", order.alias("order")))
+    first = members.groupBy("component_id").agg(F.min("order").alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    return rows.join(stored(members.select(ROW).join(first, ROW, "left_anti")), ROW, "left_anti").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """All documents, without long strings that occur more than once. What is left may be empty; no text becomes an empty one."""
     rows = _numbered(docs)
     cut = remove_repeated_strings(_by_row(rows), whole_characters=True)
-    text = cut.select(F.col("doc_id").alias("row"), F.col("kept").cast("string").alias("text"))
-    return rows.drop("text", "n_chars").join(text, "row").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    texts = cut.select(F.col("doc_id").alias(ROW), F.col("kept").cast("string").alias("text"))
+    others = stored(rows.drop("text", "n_chars"))
+    return texts.join(others, ROW).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that hold no passage of a benchmark item."""
     rows = _numbered(docs)
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return _without(rows, benchmark_matches(_by_row(rows), benchmark).where("n_hit > 0"))
+    hit = benchmark_matches(_by_row(rows), benchmark).where("n_hit > 0")
+    return rows.join(_rows(hit), ROW, "left_anti").select(docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that the mix takes, and in ``copies`` how often; a column of that name is replaced."""
     rows = _numbered(docs)
-    taken = mix_sources(rows, row="row").where("copies > 0").select("row", "copies")
-    return rows.join(taken, "row").drop("row")
+    taken = stored(mix_sources(rows, row=ROW).where("copies > 0").select(ROW, "copies"))
+    return rows.drop("copies").join(taken, ROW).select(*(x for x in docs.columns if x != "copies"), "copies")
 
 
 STAGES = [
