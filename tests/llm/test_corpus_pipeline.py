@@ -19,3 +19,34 @@ def test_rows_with_repeated_or_missing_ids_are_kept_apart(spark, scratch):
     assert got.columns == [*docs.columns, "copies"]
     wanted = {(k, x) for k, x in rows if x != "too short"}
     assert sorted(((row["doc_id"], row["text"]) for row in got.collect()), key=str) == sorted(wanted, key=str)
+
+
+def made_up_documents(spark, texts):
+    """Documents with repeated and missing ids, and columns named like those of the stages."""
+    rows = [(k % 7 or None, text, "en", "s", len(text or ""), f"r{k}", -1) for k, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, row string, copies int")
+
+
+def test_every_stage_keeps_rows_and_columns_apart(spark, scratch):
+    rng = random.Random(6)
+    text = lambda n=60: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 9))) for _ in range(n))
+    passage, shared = text(30), text(120)
+    texts = [text() for _ in range(40)] + [None, "", "short", f"{text()} {passage} {text()}", shared, shared, f"{text()} {shared}"]
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = made_up_documents(spark, texts)
+    stages = dict(corpus_pipeline.STAGES)
+    kept = {}
+    for name, stage in stages.items():
+        got = stage(spark, docs, scratch)
+        assert sorted(got.columns) == sorted(docs.columns) and (name == "source mix" or got.columns == docs.columns)
+        kept[name] = {int(row["row"][1:]): row for row in got.collect()}
+        assert got.count() == len(kept[name])
+        assert stage(spark, docs.limit(0), scratch).count() == 0
+    everything = set(range(len(texts)))
+    assert everything - kept["quality rules"].keys() == {40, 41, 42}
+    assert everything - kept["near duplicates"].keys() == {45}
+    assert kept["repeated strings"].keys() == everything
+    changed = {k for k, row in kept["repeated strings"].items() if row["text"] != (texts[k] or "")}
+    assert changed == {44, 45, 46} and kept["repeated strings"][44]["text"] == ""
+    assert everything - kept["benchmark passages"].keys() == {43}
+    assert all(row["copies"] >= 1 for row in kept["source mix"].values())
