@@ -85,9 +85,10 @@ def call_steps(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 def _problems(arguments: Column) -> Column:
     """What is wrong with parsed arguments under the list ``specs`` of a tool's parameters."""
+    values = F.try_variant_get(arguments, "$", "map<string,variant>")
 
     def wrong(spec: Column) -> Column:
-        value = F.try_variant_get(arguments, F.concat(F.lit("$['"), spec["argument"], F.lit("']")), "variant")
+        value = F.try_element_at(values, spec["argument"])
         kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
         fits = (
             F.when(spec["type"] == "string", kind == "STRING")

@@ -28,8 +28,21 @@ def path(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """What a server is asked for: the URL without its fragment."""
-    return F.substring_index(url, "#", 1)
+    """What a server is asked for: the URL without its fragment, its host in lower case."""
+    scheme = F.lower(F.regexp_extract(url, r"(?s)^.*?://", 0))
+    asked = F.regexp_extract(_after_scheme(url), r"(?s)^[^/?#]*([^#]*)", 1)
+    return F.when(F.instr(url, "://") > 0, F.concat(scheme, host(url), asked)).otherwise(F.substring_index(url, "#", 1))
+
+
+def without_dots(url: Column) -> Column:
+    """A URL whose path has its ``.`` and ``..`` steps carried out."""
+    root, way, rest = (F.regexp_extract(url, r"(?s)^([^:/?#]+://[^/?#]*)([^?#]*)(.*)$", k) for k in (1, 2, 3))
+    steps = F.split(way, "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    walk = lambda done, x: F.when(x == "..", up(done)).when(x == ".", done).otherwise(F.concat(done, F.array(x)))
+    done = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array(F.lit("")), walk)
+    folder = F.when(way.rlike(r"/\.\.?$"), "/").otherwise("")
+    return F.when(way.rlike(r"/\.\.?(/|$)"), F.concat(root, F.array_join(done, "/"), folder, rest)).otherwise(url)
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
@@ -50,7 +63,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
         .when(F.col("to").startswith("/"), F.concat(root, "to"))
         .otherwise(F.concat(folder, "to"))
     )
-    return links.select(address(F.col("url")).alias("a"), address(full).alias("b"))
+    return links.select(address(F.col("url")).alias("a"), address(without_dots(full)).alias("b"))
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Page and tool-call operators on small rows made up for these tests."""
 
 import json
+import time
+
+import pytest
 
 from cartwise.llm import html_text, tool_calls, url_filter
 
@@ -27,6 +30,22 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert html_text.blocks("<p>a long text</p><div class=related><article>teaser</article></div>")[0] == ("loose", "a long text")
 
 
+def test_headers_of_an_article_keep_its_title():
+    main = lambda page: [text for place, text in html_text.blocks(page) if place == "main"]
+    assert main("<article><header class='entry-header'><h1>Title</h1></header><p>story</article>") == ["Title", "story"]
+    assert main("<article><div class='post-header'><h1>Title</h1></div><p>story</article>") == ["Title", "story"]
+    assert main("<header class='site-header'>Site</header><article>story</article>") == ["story"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div></x>", "<div>", "<!-- ", "<script>", "<p><div>", "</p"])
+def test_very_long_broken_pages_take_linear_time(part):
+    # markup broken on purpose
+    page = "<article>story</article>" + part * (1_000_000 // len(part))
+    start = time.process_time()
+    assert html_text.blocks(page) == [("main", "story")]
+    assert time.process_time() - start < 5
+
+
 def test_text_shared_by_pages_of_a_host_goes_without_an_article(spark):
     rows = [
         (1, "http://a.org/1", PAGE % "first"),
@@ -69,6 +88,31 @@ def test_blocks_spread_over_redirects_and_canonical_links(spark):
     assert (got[5]["host"], got[6]["path"]) == ("", "")
 
 
+def test_links_are_followed_from_the_page_that_holds_them(spark):
+    link = '<link rel="canonical" href="%s">'
+    rows = [
+        (1, "http://a.org/b/c/1", link % "../../x/./2"),
+        (2, "http://A.org/x/2#part", link % "HTTP://Bad.NET/.."),
+        (3, "http://a.org/b/2", link % "/elsewhere"),
+        (4, "a#b://evil.net/x", None),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame(url_filter.RULES, "rule string, verdict string")
+    got = {row["page_id"]: (row["verdict"], row["aliased"]) for row in url_filter.judge_pages(pages, rules).collect()}
+    assert got == {1: ("block", True), 2: ("block", True), 3: ("allow", False), 4: ("block", False)}
+
+
+def test_arguments_can_have_any_name(spark):
+    # calls made up for this test
+    calls = [(1, 0, "a", "say", json.dumps({"it's": 1, 'a "b"?': "x"}), None), (1, 1, "b", "say", '{"other": null}', None)]
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, 2, "a", ""), (1, 2, "b", "")], "conv_id long, turn long, call_id string, content string")
+    schemas = [("say", "it's", "integer", True), ("say", 'a "b"?', "string", True), ("say", "other", "string", False)]
+    schemas = spark.createDataFrame(schemas, "name string, argument string, type string, required boolean")
+    got = {row["call_id"]: row["problems"] for row in tool_calls.link_tool_calls(calls, results, schemas).collect()}
+    assert got == {"a": [], "b": ['missing a "b"?', "missing it's", "wrong type of other"]}
+
+
 def test_calls_are_linked_in_order_and_validated(spark):
     calls = [
         (1, 4, "c", "add", '{"b": 2, "a": 1}', ["b"]),
