@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from cartwise.llm import shared_keys as sk
 from cartwise.llm import text_arrays as ta
 from cartwise.llm.components import connected_components
+from cartwise.llm.tables import stored
 from cartwise.session import ensure_checkpoint_dir
 
 #: Tokens in 2 to the power of this many documents, or more, are indexed in pairs.
@@ -40,7 +41,7 @@ FREQUENT = 7
 BITMAP_WORDS = 32
 
 SETS = (
-    "doc_id long, n_shingles long, class long, alone long, typical double, entries array<long>, "
+    "row long, doc_id long, n_shingles long, class long, alone long, typical double, entries array<long>, "
     "bitmap array<long>, tokens binary"
 )
 
@@ -116,8 +117,13 @@ def difference_prefix(typical: np.ndarray, own: np.ndarray, percent: int) -> tup
     return both, alike, difference[:first], difference[first : first if alike else second]
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Compare class b of each pair with class a: distance, whether alike, and prefixes of the difference."""
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare set b of each pair with set a: distance, whether alike, and prefixes of the difference.
+
+    Pairs are stored first, so that Spark knows how many there are and sends few
+    of them to the tokens instead of dealing all tokens out. Sets named by a
+    are few, as each is compared with many.
+    """
 
     def compare(batches):
         for batch in batches:
@@ -132,10 +138,11 @@ def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             columns += [pa.array(first, longs), pa.array(second, longs)]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "distance", "alike", "first", "second"])
 
-    ends = classes.select("class", "tokens")
+    pairs, tokens = stored(pairs), sets.select("row", "tokens")
+    typical = stored(tokens.toDF("a", "one").join(pairs.select("a").distinct(), "a"))
     return (
-        pairs.join(ends.toDF("a", "one"), "a")
-        .join(ends.toDF("b", "two"), "b")
+        pairs.join(tokens.toDF("b", "two"), "b")
+        .join(typical, "a")
         .select("a", "b", "one", "two")
         .mapInArrow(compare, "a long, b long, distance double, alike boolean, first array<long>, second array<long>")
     )
@@ -186,8 +193,10 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
             bitmaps.append(token_bitmap(own[often > 0]) if len(found) else None)
             tokens.append(own[np.lexsort((own, often))].tobytes() if len(found) else None)
             seen.add(name)
+        first_row = texts["block"][0].as_py() << 32 if texts.num_rows else 0
         return pa.table(
             {
+                "row": pa.array(first_row + np.arange(texts.num_rows), pa.int64()),
                 "doc_id": texts["doc_id"],
                 "n_shingles": lengths,
                 "class": pa.array(classes, pa.int64()),
@@ -202,15 +211,14 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     counted = sk.answer(
         blocks.frame.groupBy("block").applyInArrow(count_tokens, sk.SENT), shared, blocks, np.uint8, width=4
     )
-    sets = (
-        blocks.frame.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(index_sets, SETS).checkpoint()
-    )
-    classes = sets.where("entries is not null").dropDuplicates(["class"])
-    links = _class_links(classes, percent)
-    members = sets.select("doc_id", "n_shingles", "class").join(
-        connected_components(links).toDF("class", "component"), "class", "left"
-    )
-    members = members.withColumn("component", F.coalesce("component", "class"))
+    sets = stored(blocks.frame.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(index_sets, SETS))
+    # One row stands for each class. Only row numbers choose it, so the sets of a text with very many copies never meet.
+    chosen = stored(sets.where("entries is not null").groupBy("class").agg(F.min("row").alias("row")))
+    links = _class_links(sets, chosen.select("row"), percent)
+    parts = chosen.join(connected_components(links).toDF("row", "component"), "row").select("class", "component")
+    members = sets.select("doc_id", "n_shingles", "class").join(parts, "class", "left")
+    alone = F.when(F.col("component").isNull(), F.col("class"))
+    members = members.withColumn("component", F.when(F.col("n_shingles") > 0, F.struct("component", alone.alias("class"))))
     least = members.groupBy("component").agg(F.min("doc_id").alias("least"))
     return members.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
@@ -233,12 +241,13 @@ def _can_be_alike(percent: int, u: Column | None = None, v: Column | None = None
     return F.least(n - u, m - v) * 100 >= F.greatest(n + v, m + u) * percent
 
 
-def _class_links(classes: DataFrame, percent: int) -> DataFrame:
-    """Links between classes that connect all classes which similar pairs connect."""
+def _class_links(sets: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """Links between the chosen rows of ``sets`` that connect all which similar pairs connect."""
+    classes = sets.join(chosen, "row").withColumn("class", F.col("row"))
     index = classes.select("class", F.struct("typical", "class").alias("typical"), F.explode("entries").alias("entry"))
     pivots = index.groupBy("entry").agg(F.max("typical")["class"].alias("pivot"), F.count("*").alias("held")).where("held > 1")
     pairs = index.join(pivots, "entry").where("class != pivot").select(F.col("pivot").alias("a"), F.col("class").alias("b"))
-    compared = _verified(pairs.distinct(), classes, percent).checkpoint()
+    compared = _verified(pairs.distinct(), sets, percent).checkpoint()
     links = compared.where("alike").select("a", "b")
 
     parts = connected_components(links).toDF("class", "component")
@@ -276,7 +285,7 @@ def _class_links(classes: DataFrame, percent: int) -> DataFrame:
             )
         )
     )
-    more = _verified(pairs.select(F.col("class").alias("a"), F.col("other").alias("b")), classes, percent)
+    more = _verified(pairs.select(F.col("class").alias("a"), F.col("other").alias("b")), sets, percent)
     return links.union(more.where("alike").select("a", "b"))
 
 
