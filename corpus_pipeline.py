@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,23 @@ from cartwise.session import ensure_checkpoint_dir
 ROW = "corpus_row"
 
 
+#: Rows that a file can hold; numbers of files are multiples of it.
+FILE_ROWS = 1 << 36
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique number, stored so that it stays the same."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    """The documents with a unique number that is the same whenever they are read.
+
+    A row of a Parquet file is numbered by its file and its place there, so no
+    text is copied. Other documents are stored with their numbers first.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("corpus_file"), F.col("_metadata.row_index").alias(ROW))
+    except AnalysisException:
+        return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    files = placed.select("corpus_file").distinct().coalesce(1)
+    files = stored(files.withColumn("corpus_file_rows", F.monotonically_increasing_id() * FILE_ROWS))
+    return placed.join(files, "corpus_file").select(*docs.columns, (F.col("corpus_file_rows") + F.col(ROW)).alias(ROW))
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
