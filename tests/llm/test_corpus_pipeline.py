@@ -50,3 +50,16 @@ def test_every_stage_keeps_rows_and_columns_apart(spark, scratch):
     assert changed == {44, 45, 46} and kept["repeated strings"][44]["text"] == ""
     assert everything - kept["benchmark passages"].keys() == {43}
     assert all(row["copies"] >= 1 for row in kept["source mix"].values())
+
+
+def test_rows_keep_their_number_however_they_are_read(spark, scratch):
+    docs = made_up_documents(spark, ["same text"] * 50).repartition(5)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    read = spark.read.parquet(f"{scratch}/documents.parquet")
+    for source in (read, docs):
+        rows = corpus_pipeline._numbered(source)
+        assert rows.columns == [*docs.columns, corpus_pipeline.ROW]
+        numbers = {row["row"]: row[corpus_pipeline.ROW] for row in rows.collect()}
+        assert len(set(numbers.values())) == 50
+        again = rows.repartition(3).select("row", corpus_pipeline.ROW).where("row != 'r1'").collect()
+        assert all(numbers[name] == number for name, number in again)
