@@ -25,6 +25,10 @@ from cartwise.session import ensure_checkpoint_dir
 ROW = "corpus_row"
 
 
+#: Shortest repeated string to cut, in bytes. A passage of 50 words is seldom shorter.
+REPEATED_BYTES = 200
+
+
 #: Rows that a file can hold; numbers of files are multiples of it.
 FILE_ROWS = 1 << 36
 
@@ -79,9 +83,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, without long strings that occur more than once. What is left may be empty; no text becomes an empty one."""
+    """All documents, without passages that occur more than once. What is left may be empty; no text becomes an empty one."""
     rows = _numbered(docs)
-    cut = remove_repeated_strings(_by_row(rows), whole_characters=True)
+    cut = remove_repeated_strings(_by_row(rows), REPEATED_BYTES, whole_characters=True)
     texts = cut.select(F.col("doc_id").alias(ROW), F.col("kept").cast("string").alias("text"))
     others = stored(rows.drop("text", "n_chars"))
     return texts.join(others, ROW).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -52,6 +52,17 @@ def test_every_stage_keeps_rows_and_columns_apart(spark, scratch):
     assert all(row["copies"] >= 1 for row in kept["source mix"].values())
 
 
+def test_repeated_passages_of_fifty_words_are_cut(spark, scratch):
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(4, 6))) for _ in range(n))
+    passage, starts, ends = text(50), [f"{text(80)} {k}" for k in range(4)], [f"{k} {text(80)}" for k in range(4)]
+    assert len(passage) < 320
+    docs = made_up_documents(spark, [f"{a}\n{passage}\n{b}" for a, b in zip(starts, ends)] + [text(200)])
+    got = {row["row"]: row["text"] for row in corpus_pipeline.cut_repeated_strings(spark, docs, scratch).collect()}
+    assert [got[f"r{k}"] for k in range(4)] == [a + b for a, b in zip(starts, ends)]
+    assert len(got["r4"].split()) == 200
+
+
 def test_rows_keep_their_number_however_they_are_read(spark, scratch):
     docs = made_up_documents(spark, ["same text"] * 50).repartition(5)
     docs.write.parquet(f"{scratch}/documents.parquet")
