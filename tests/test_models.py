@@ -76,6 +76,17 @@ def test_kmeans_is_a_fixed_point(spark, sf001):
     assert (dist[np.arange(len(x)), labels] - dist.min(1) <= 1e-6).all()
 
 
+def test_kmeans_gathers_scattered_households(spark):
+    from cartwise.operators.models import rfm_kmeans_clusters
+
+    metrics = spark.range(300, numPartitions=40).selectExpr(
+        "id as household_key", "cast(id % 37 as int) as recency_days", "id % 11 as frequency", "cast(id % 101 as decimal(18,2)) as monetary"
+    )
+    clusters = rfm_kmeans_clusters(metrics)
+    assert clusters.rdd.getNumPartitions() == 1
+    assert clusters.count() == 300 and clusters.select("cluster").distinct().count() == 4
+
+
 def test_uplift_has_one_row_per_campaign(spark, sf001):
     out = models.campaign_causal_uplift(spark, sf001).toPandas()
     assert len(out) == 30 and out.campaign.is_unique
