@@ -14,6 +14,8 @@ from cartwise.session import ensure_checkpoint_dir
 #: Households and products that one step scores together.
 HOUSEHOLD_BLOCK = 256
 PRODUCT_BLOCK = 4096
+#: Pairs of a household and a product block that one task scores.
+TASK_PAIRS = 32
 
 
 def bought_products(lines: DataFrame, last_day: int) -> DataFrame:
@@ -25,6 +27,18 @@ def bought_products(lines: DataFrame, last_day: int) -> DataFrame:
     )
 
 
+def _best_places(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``k`` highest finite scores of each row; of equal ones, the first columns."""
+    least = np.full((len(scores), 1), -np.inf)
+    if k < scores.shape[1]:
+        least = np.partition(scores, -k, axis=1)[:, [-k]]
+    rows, columns = np.nonzero((scores >= least) & np.isfinite(scores))
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[kept], columns[kept]
+
+
 def _best_of_blocks(blocks: DataFrame, k: int) -> DataFrame:
     """Up to ``k`` products of each row's product block for each household of its household block.
 
@@ -48,14 +62,12 @@ def _best_of_blocks(blocks: DataFrame, k: int) -> DataFrame:
                 if pairs is not None:
                     rows = np.searchsorted(households, pairs.field("household").to_numpy())
                     scores[rows, np.searchsorted(products, pairs.field("product").to_numpy())] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                found = np.take_along_axis(scores, best, axis=1).ravel()
-                kept = np.isfinite(found)
+                rows, columns = _best_places(scores, k)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(households, best.shape[1])[kept], pa.int64()),
-                        pa.array(products[best.ravel()][kept], pa.int64()),
-                        pa.array(found[kept]),
+                        pa.array(households[rows], pa.int64()),
+                        pa.array(products[columns], pa.int64()),
+                        pa.array(scores[rows, columns]),
                     ],
                     ["household", "product", "score"],
                 )
@@ -103,7 +115,10 @@ def product_recommendations(
         F.floor(F.col("household") / HOUSEHOLD_BLOCK).alias("households_block"),
         F.floor(F.col("product") / PRODUCT_BLOCK).alias("products_block"),
     ).agg(F.collect_list(F.struct("household", "product")).alias("bought"))
-    joined = household_blocks.join(product_blocks, "products_block").join(owned, ["households_block", "products_block"], "left")
+    # products' factors come last, so that they are not dealt out with every household block
+    tasks = -(-households.count() // HOUSEHOLD_BLOCK) * (last_block + 1) // TASK_PAIRS + 1
+    joined = household_blocks.join(owned, ["households_block", "products_block"], "left")
+    joined = joined.repartition(tasks, "households_block", "products_block").join(product_blocks, "products_block")
     best = _best_of_blocks(joined, k)
 
     order = Window.partitionBy("household").orderBy(F.desc("score"), "product")

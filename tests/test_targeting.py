@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,15 @@ def test_recommendations_follow_taste(spark, monkeypatch):
     assert sum(own_taste) >= 0.95 * len(own_taste)
 
 
+@pytest.mark.parametrize("k", [1, 5, 40, 50])
+def test_best_places_are_those_of_a_full_sort(k):
+    scores = np.random.default_rng(3).normal(size=(30, 40)).round(1)
+    scores[3], scores[5], scores[7, 4:] = 0, -np.inf, -np.inf
+    rows, columns = recommendations._best_places(scores, k)
+    expected = [(r, c) for r, own in enumerate(scores) for c in np.argsort(-own, kind="stable")[:k] if own[c] > -np.inf]
+    assert list(zip(rows, columns)) == expected
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Made-up households: a contact moves those that come once a fortnight to spend 6 more a day, and no others."""
