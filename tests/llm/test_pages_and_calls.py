@@ -71,6 +71,34 @@ def test_a_text_served_under_two_urls_stays(spark):
     assert texts == {1: story, 2: story, 3: other, 4: story, 5: story + " now longer"}
 
 
+def test_notices_in_most_articles_of_a_host_go(spark):
+    notice, quote = "Get our letter", "a passage that many articles share"
+    article = "<article><h1>Story %d</h1><p>%s</p><p>what only story %d tells its readers</p><p>%s</p></article>"
+    rows = [(k, f"http://a.org/{k}", article % (k, quote if k < 8 else f"more of {k}", k, notice)) for k in range(12)]
+    # few articles cannot tell a notice from a shared passage
+    rows += [(k, f"http://b.org/{k}", article % (k, quote, k, notice)) for k in range(12, 20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {row["page_id"]: row["text"].split("\n\n") for row in html_text.main_texts(pages).collect()}
+    own = lambda k: f"what only story {k} tells its readers"
+    assert texts == {k: [f"Story {k}", quote if k < 8 or k >= 12 else f"more of {k}", own(k), *([notice] if k >= 12 else [])] for k in range(20)}
+
+
+def test_no_pages_give_no_texts(spark):
+    assert html_text.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_copies_of_an_article_do_not_make_its_text_a_notice(spark):
+    story = "<article><p>a passage of the story</p><p>%s</p></article>"
+    rows = [(k, f"http://a.org/1?from={k}", f"<nav>{k}</nav>" + story % "and how it went on") for k in range(30)]
+    rows.append((30, "http://a.org/2", story % "another article that quotes the story, and says much more about it"))
+    # nearly the same article many times
+    rows += [(k, f"http://b.org/{k}", story % f"and how it went on, part {k}") for k in range(31, 50)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {row["page_id"]: row["text"] for row in html_text.main_texts(pages).collect()}
+    assert len(texts) == 50
+    assert all(text.startswith("a passage of the story\n\nan") for k, text in texts.items() if k <= 30)
+
+
 def test_blocks_spread_over_redirects_and_canonical_links(spark):
     rows = [
         (1, "http://x.com/1#top", '<link rel="canonical" href="http://bad.net/x">'),
